@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,11 @@ def last_char(col: Column | str) -> Column:
     """Last code point of a string."""
     c = F.col(col) if isinstance(col, str) else col
     return F.substring(c, -1, 1)
+
+
+def key_fields(col: Column | str, sep: str, start: int, end: int | None = None) -> Column:
+    """Fields ``start..end`` (1-based, inclusive; to the end without ``end``), joined by ``sep``."""
+    c = F.col(col) if isinstance(col, str) else col
+    parts = F.split(c, re.escape(sep))
+    length = (F.size(parts) - F.lit(start - 1)) if end is None else F.lit(end - start + 1)
+    return F.array_join(F.slice(parts, F.lit(start), length), sep)

@@ -8,7 +8,7 @@ element means exactly one complete JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordino.sources.text import separator_count
@@ -114,3 +114,14 @@ def date_key(v: Column) -> Column:
     safe_first = F.when(is_triple & in_range, first)
     ok_day = day <= F.dayofmonth(F.last_day(safe_first))
     return F.when(is_triple & in_range & ok_day, F.date_add(safe_first, (day - 1).cast("int")))
+
+
+def read_json_kv(spark: SparkSession, path: str) -> DataFrame:
+    """``JSON key<TAB>JSON value`` files: the lines with ``valid``, ``key_json``, ``value_json`` and kinds."""
+    return parse_json_kv(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def read_json_values(spark: SparkSession, path: str) -> DataFrame:
+    """Files of one JSON value per line: ``line``, ``ok``, ``kind`` and the value as ``value_json``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return check_json_values(lines).withColumn("value_json", single_json_value(F.col("line")))

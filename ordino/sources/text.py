@@ -83,3 +83,25 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def valid_count_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid count lines only: ``line_id``-carrying rows with ``cnt`` and ``word``."""
     return parse_count_lines(lines, line_col).where(F.col("valid"))
+
+
+def read_kv_text(spark: SparkSession, path: str, sep: str = "\t", key_fields: int = 1, strict: bool = False) -> DataFrame:
+    """``key, value`` records of the text files at ``path`` (see :func:`split_key_value`)."""
+    return split_key_value(read_lines(spark, path), "value", sep, key_fields, strict).select("key", "value")
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Separated fields typed by ``schema``; blanks around fields are trimmed.
+
+    Quoting is off (a field is the text between separators) and a line whose
+    fields do not fit the schema fails the read instead of becoming NULLs.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
