@@ -35,6 +35,8 @@ from ordino.sources.text import parse_count_lines as parse_lines
 
 # Fixed thresholds of the three ordered count ranges, highest range first.
 COUNT_THRESHOLDS = (20, 10)
+# Largest boundary sample per bucket of the balanced sort (rank error about 1/10000 of a bucket).
+MAX_SAMPLE_PER_BUCKET = 10_000
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,14 +109,15 @@ def balanced_total_sort(
     """Word totals in ``n_buckets`` ordered partitions of even size.
 
     Boundaries are quantiles of a reproducible sample of the (total, word)
-    keys: about ``fraction`` of the words, but at least 100 per bucket so
-    that small inputs still split evenly.
+    keys: about ``fraction`` of the words, but at least 100 and at most
+    ``MAX_SAMPLE_PER_BUCKET`` per bucket, so small inputs still split evenly
+    and the sample collected on the driver stays bounded at any input size.
     """
     out = output_dir(spark, "balanced-sort", out_dir)
     t = materialize(word_totals(spark, folder), f"{out}/totals")
     keys = [desc("total"), "word"]
     n = t.count()
-    take = max(int(n * fraction), 100 * n_buckets)
+    take = min(max(int(n * fraction), 100 * n_buckets), MAX_SAMPLE_PER_BUCKET * n_buckets)
     sample = fixed_size_sample(t, take, "word", seed=42).select("total", "word").collect()
     ordered = sorted(((r["total"], r["word"]) for r in sample), key=python_order(keys))
     bounds = []
@@ -130,6 +133,15 @@ def balanced_total_sort(
     return ranked
 
 
+def balanced_partition_profile(spark: SparkSession, folder: str, n_buckets: int = 8) -> DataFrame:
+    """Size and total range of each bucket of the balanced sort: sampled boundaries
+    give buckets of even size even though a few totals are far more common."""
+    ranked = balanced_total_sort(spark, folder, n_buckets)
+    return bnd.partition_profile(ranked, "bucket", "total", range(n_buckets)).select(
+        F.col("bucket").cast("int"), "n", "min_key", "max_key", "share"
+    )
+
+
 def restack_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of words sharing a first character, ordered by their first word."""
     t = word_totals(spark, folder).withColumn("run", first_char("word"))

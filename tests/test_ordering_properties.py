@@ -83,3 +83,13 @@ def test_approx_quantiles_within_error(skewed):
     for i, v in enumerate(got):
         rank = sum(1 for x in vals if x <= v)
         assert abs(rank / len(vals) - i / 10) <= 0.05 or i == 0
+
+
+def test_balanced_buckets_are_even(spark, data_root):
+    from ordino.plans.countlines import balanced_partition_profile
+
+    rows = balanced_partition_profile(spark, str(data_root / "sf0.001")).orderBy("bucket").collect()
+    total = sum(r["n"] for r in rows)
+    assert len(rows) == 8 and all(r["n"] <= 2 * total / 8 for r in rows)
+    for hi, lo in zip(rows, rows[1:]):
+        assert hi["min_key"] >= lo["max_key"]  # highest totals first
