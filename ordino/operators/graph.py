@@ -8,13 +8,20 @@ partially aggregated before the shuffle, so a vertex that receives a large
 share of all links (a hub) does not overload one task.
 
 Iterative operators keep their edges cached and partitioned by ``src`` and
-write each round's vertex values through :class:`RoundStore`.
+write each round's vertex values through :class:`RoundStore`. A source with
+more edges than one partition's fair share (a hub linking to a third of the
+graph) is split: its edges are spread over several salted sub-partitions and
+its value is sent to each of them, so no task holds more than about one
+share of the edges.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordino.operators.iterate import RoundStore
@@ -81,15 +88,72 @@ def check_stochastic(transitions: DataFrame, vertices: DataFrame, tol: float = 1
     )
 
 
-def propagate(transitions: DataFrame, values: DataFrame, value_col: str = "value") -> DataFrame:
+@dataclass
+class SplitEdges:
+    """Transition rows cached by ``(src, __salt)``; heavy sources own several salts."""
+
+    edges: DataFrame
+    salts: dict
+
+    def fanout(self, id_col: Column) -> Column:
+        """Number of salted sub-partitions of a vertex (1 for all but heavy sources)."""
+        if not self.salts:
+            return F.lit(1)
+        table = F.create_map(*[x for k, v in self.salts.items() for x in (F.lit(k), F.lit(v))])
+        return F.coalesce(F.element_at(table, id_col), F.lit(1))
+
+    def unpersist(self) -> None:
+        self.edges.unpersist()
+
+
+def propagate(transitions: DataFrame | SplitEdges, values: DataFrame, value_col: str = "value") -> DataFrame:
     """``id, value``: ``sum over edges u->v of value(u) * p(u, v)`` for each reached ``v``."""
-    joined = transitions.join(values, transitions["src"] == values["id"], "inner")
+    if isinstance(transitions, SplitEdges):
+        salted = values.withColumn("__salt", F.explode(F.sequence(F.lit(0), transitions.fanout(F.col("id")) - 1)))
+        joined = transitions.edges.join(salted.withColumnRenamed("id", "src"), ["src", "__salt"])
+    else:
+        joined = transitions.join(values, transitions["src"] == values["id"], "inner")
     return joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col(value_col) * F.col("p")).alias(value_col))
 
 
-def _cached_by_src(transitions: DataFrame) -> DataFrame:
-    n = int(transitions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return transitions.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+def _cached_by_src(transitions: DataFrame) -> SplitEdges:
+    """Transitions partitioned by source for the rounds of an iteration, heavy sources split.
+
+    A source is heavy when it has more edges than ``total / partitions``;
+    fewer than ``partitions`` sources can be, so the salt table sent to the
+    tasks holds at most one entry per partition. A heavy source is cut into
+    pieces of about a quarter share, so that pieces hashed to the same
+    partition still add up to about one share.
+
+    The cached plan is built with adaptive execution off (it is switched
+    back on at once; later rounds stay adaptive), because an adaptive cached
+    plan does not report its hash partitioning. Joins of later rounds then
+    shuffle only the vertex values, never the edges again.
+    """
+    spark = transitions.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_src = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
+    total = per_src.agg(F.sum("__n")).first()[0] or 0
+    share = max(math.ceil(total / n), 1)
+    piece = max(share // 4, 1)
+    salts = {r["src"]: math.ceil(r["__n"] / piece) for r in per_src.where(F.col("__n") > share).collect()}
+    split = SplitEdges(transitions, salts)
+    salt = F.pmod(F.xxhash64(F.col("dst")), split.fanout(F.col("src")))
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        split.edges = (
+            transitions.withColumn("__salt", salt.cast("int"))
+            .repartition(n, "src", "__salt")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return split
 
 
 def power_iteration(

@@ -180,3 +180,24 @@ def test_pagerank_converged_matches_dense_iteration(spark):
     got = {r["id"]: r["rank"] for r in g.pagerank_converged(df, verts, tol=1e-10).collect()}
     assert [got[i] for i in range(n)] == pytest.approx(list(x), abs=1e-8)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_hub_source_is_split_and_ranks_stay_exact(spark):
+    # Vertex 0 owns a third of the links: its edges are spread over salted pieces.
+    n = 60
+    rows = [(0, i, 1) for i in range(1, n)] + [(i, (i * 7) % (n - 1) + 1, 2) for i in range(1, n)]
+    rows += [(i, 0, 1) for i in range(1, n, 3)]
+    df = spark.createDataFrame(rows, "src long, dst long, weight long")
+    q = g._cached_by_src(g.transition_matrix(df))
+    assert 0 in q.salts and q.salts[0] > 1
+    q.unpersist()
+    verts = spark.createDataFrame([(i,) for i in range(n)], "id long")
+    w = np.zeros((n, n))
+    for a, b, c in rows:
+        w[a, b] += c
+    p = w / w.sum(axis=1, keepdims=True)
+    x = np.full(n, 1.0 / n)
+    for _ in range(20):
+        x = 0.15 / n + 0.85 * (x @ p)
+    got = {r["id"]: r["rank"] for r in g.pagerank_normalized(df, verts, 20).collect()}
+    assert [got[i] for i in range(n)] == pytest.approx(list(x), rel=1e-9)
