@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ordino.functions.pages import normalize_page
 from ordino.operators import graph as g
 from ordino.operators.markov import numbered_events, transition_model, transitions
+from ordino.plans.common import materialize
+from ordino.session import scratch_path
 from ordino.sources.tables import read_table
 
 # The page the trace job starts from.
@@ -32,9 +34,21 @@ def page_views(spark: SparkSession, folder: str) -> DataFrame:
     return v.where(F.col("page").isNotNull())
 
 
+def numbered_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views with each user's place ``pos``, written once and read back.
+
+    The deduplicated views are written before numbering (the numbering
+    samples and counts them, then numbers them), and the numbered views are
+    written before the pair joins read them twice; the visits table is read
+    and deduplicated once.
+    """
+    root = scratch_path(spark, "page-views")
+    views = materialize(page_views(spark, folder), f"{root}/views")
+    return materialize(numbered_events(views, "user_id", ["ts", "visit_id"]), f"{root}/numbered")
+
+
 def view_pairs(spark: SparkSession, folder: str, order: int = 1) -> DataFrame:
-    numbered = numbered_events(page_views(spark, folder), "user_id", ["ts", "visit_id"])
-    return transitions(numbered, "user_id", "page", order)
+    return transitions(numbered_views(spark, folder), "user_id", "page", order)
 
 
 def navigation_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,4 +91,5 @@ def power_iteration_trace(spark: SparkSession, folder: str, steps: int = 10) ->
 def user_view_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary sort: each user's views numbered in event-time order (pages unchanged)."""
     v = unique_visits(spark, folder).select("user_id", "visit_id", "ts", "page")
+    v = materialize(v, scratch_path(spark, "unique-visits"))
     return numbered_events(v, "user_id", ["ts", "visit_id"]).select("user_id", "pos", "visit_id", "ts", "page")
