@@ -28,6 +28,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordino.session import scratch_path
+
 NULL_CATEGORY = "NULL"
 
 
@@ -319,6 +321,19 @@ def node_table(spark: SparkSession, nodes: dict[int, TreeNode]) -> DataFrame:
     )
 
 
+def _training_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
+    """Labelled rows with only the columns the fit reads, written once and read back.
+
+    Every level (or expansion) runs three aggregates over these rows, so they
+    are read from this compact copy instead of being recomputed from the
+    source each time.
+    """
+    rows = df.where(F.col(label).isNotNull()).select(*numeric, *categorical, label)
+    path = scratch_path(df.sparkSession, "tree-rows")
+    rows.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _split_node(nodes: dict[int, TreeNode], nid: int, s: Split) -> None:
     nd = nodes[nid]
     nd.feature, nd.threshold, nd.left_set = s.feature, s.threshold, s.left_set
@@ -342,7 +357,7 @@ def fit_regression_tree(
     stays a leaf at ``max_depth``, with fewer than ``min_rows`` rows, or when
     its best gain is not positive.
     """
-    rows = df.where(F.col(label).isNotNull())
+    rows = _training_rows(df, numeric, categorical, label)
     root = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m")).first()
     nodes = {1: TreeNode(1, 0, root["n"], root["m"])}
     open_nodes = [1]
@@ -376,7 +391,7 @@ def fit_tree_best_first(
 
     Each expansion costs one split search, over the two new leaves only.
     """
-    rows = df.where(F.col(label).isNotNull())
+    rows = _training_rows(df, numeric, categorical, label)
     root = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m")).first()
     nodes = {1: TreeNode(1, 0, root["n"], root["m"])}
     pending: dict[int, Split] = {}
