@@ -106,17 +106,26 @@ class SplitEdges:
         self.edges.unpersist()
 
 
+def join_out_edges(split: SplitEdges, rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """``rows`` joined with the out-edges of their ``id_col`` (renamed ``src``), adding ``dst`` and ``p``.
+
+    A row of a heavy source is sent to each of its salted pieces, so the
+    join task of every piece holds about one share of the edges.
+    """
+    salted = rows.withColumn("__salt", F.explode(F.sequence(F.lit(0), split.fanout(F.col(id_col)) - 1)))
+    return split.edges.join(salted.withColumnRenamed(id_col, "src"), ["src", "__salt"]).drop("__salt")
+
+
 def propagate(transitions: DataFrame | SplitEdges, values: DataFrame, value_col: str = "value") -> DataFrame:
     """``id, value``: ``sum over edges u->v of value(u) * p(u, v)`` for each reached ``v``."""
     if isinstance(transitions, SplitEdges):
-        salted = values.withColumn("__salt", F.explode(F.sequence(F.lit(0), transitions.fanout(F.col("id")) - 1)))
-        joined = transitions.edges.join(salted.withColumnRenamed("id", "src"), ["src", "__salt"])
+        joined = join_out_edges(transitions, values)
     else:
         joined = transitions.join(values, transitions["src"] == values["id"], "inner")
     return joined.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col(value_col) * F.col("p")).alias(value_col))
 
 
-def _cached_by_src(transitions: DataFrame) -> SplitEdges:
+def cached_by_src(transitions: DataFrame) -> SplitEdges:
     """Transitions partitioned by source for the rounds of an iteration, heavy sources split.
 
     A source is heavy when it has more edges than ``total / partitions``;
@@ -170,7 +179,7 @@ def power_iteration(
     """
     spark = state.sparkSession
     store = store or RoundStore(spark, name="power-iteration")
-    q = _cached_by_src(transitions)
+    q = cached_by_src(transitions)
     x = state.select("id", F.col("p").alias("value"))
     steps_out = []
     for k in range(1, steps + 1):
@@ -218,7 +227,7 @@ def pagerank_weighted(
     """
     spark = edges.sparkSession
     store = store or RoundStore(spark, name="pagerank-weighted")
-    q = _cached_by_src(transition_matrix(edges))
+    q = cached_by_src(transition_matrix(edges))
     verts = store.save_table("vertices", vertices.select("id"))
     ranks = verts.select("id", F.lit(1.0).alias("value"))
     for k in range(1, iterations + 1):
@@ -245,7 +254,7 @@ def _dangling_mass(ranks: DataFrame) -> float:
 
 
 def _prepare_normalized(edges: DataFrame, vertices: DataFrame, store: RoundStore):
-    q = _cached_by_src(transition_matrix(edges))
+    q = cached_by_src(transition_matrix(edges))
     verts = vertices.select("id").join(_outgoing(edges).withColumnRenamed("src", "id"), "id", "left").select(
         "id", F.coalesce(F.col("__has_out"), F.lit(False)).alias("__has_out")
     )
@@ -330,7 +339,7 @@ def pagerank_simple(links: DataFrame, iterations: int = 10, d: float = 0.85, sto
     spark = links.sparkSession
     store = store or RoundStore(spark, name="pagerank-simple")
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
-    q = _cached_by_src(
+    q = cached_by_src(
         links.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("__deg")).alias("p"))
     )
     ranks = outdeg.select(F.col("src").alias("id"), F.lit(1.0).alias("value"))

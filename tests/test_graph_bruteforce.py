@@ -188,7 +188,7 @@ def test_hub_source_is_split_and_ranks_stay_exact(spark):
     rows = [(0, i, 1) for i in range(1, n)] + [(i, (i * 7) % (n - 1) + 1, 2) for i in range(1, n)]
     rows += [(i, 0, 1) for i in range(1, n, 3)]
     df = spark.createDataFrame(rows, "src long, dst long, weight long")
-    q = g._cached_by_src(g.transition_matrix(df))
+    q = g.cached_by_src(g.transition_matrix(df))
     assert 0 in q.salts and q.salts[0] > 1
     q.unpersist()
     verts = spark.createDataFrame([(i,) for i in range(n)], "id long")
