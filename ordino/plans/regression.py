@@ -193,3 +193,53 @@ def mean_gradient(spark: SparkSession, folder: str) -> DataFrame:
         F.col("x0").isNotNull() & F.col("x1").isNotNull() & F.col("x2").isNotNull()
     )
     return t.mean_gradient(rows, FEATURES, LABEL, GRADIENT_THETA)
+
+
+def tree_cross_check(spark: SparkSession, folder: str, max_depth: int = 5) -> DataFrame:
+    """Training error of the greedy depth-five tree beside Spark MLlib's regression tree.
+
+    Both fit the labelled rows with the same depth and minimum node size.
+    MLlib cannot take NULL features, so a NULL becomes a value above every
+    observed one, which goes right at every threshold exactly as in the
+    greedy tree; the segment is indexed with NULL as its own category. The
+    two trees choose thresholds differently (ten equal-width candidates per
+    node against MLlib's 32 quantile bins), so their errors are close but not
+    equal.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    rows = labelled(spark, folder)
+    ours = t.fit_regression_tree(rows, FEATURES, CATEGORIES, LABEL, max_depth=max_depth)
+    leaf, pred = t.predictions(ours, 1)
+    ours_row = rows.agg(t.mean_squared_error(rows, pred, LABEL).alias("mse")).first()
+
+    tops = rows.agg(*[F.max(f).alias(f) for f in FEATURES]).first()
+    filled = rows.select(
+        *[F.coalesce(F.col(f), F.lit(float(tops[f] or 0.0) + 1.0)).alias(f) for f in FEATURES],
+        t.category_label("segment").alias("segment"),
+        LABEL,
+    )
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*FEATURES, "segment_ix"], outputCol="features"),
+            DecisionTreeRegressor(
+                featuresCol="features", labelCol=LABEL, maxDepth=max_depth, minInstancesPerNode=1, maxBins=32
+            ),
+        ]
+    )
+    model = pipeline.fit(filled)
+    scored = model.transform(filled)
+    theirs = scored.agg(F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("mse")).first()
+    tree = model.stages[-1]
+    n_leaves = sum(1 for nd in ours.values() if nd.left_id not in ours)
+    depth = max(nd.depth for nd in ours.values())
+    return spark.createDataFrame(
+        [
+            ("greedy", depth, n_leaves, float(ours_row["mse"])),
+            ("mllib", tree.depth, (tree.numNodes + 1) // 2, float(theirs["mse"])),
+        ],
+        "model string, depth int, leaves int, train_mse double",
+    )

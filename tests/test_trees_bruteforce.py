@@ -152,3 +152,13 @@ def test_predictions_route_nulls_right(spark, data):
                 left = v is not None and v <= nd.threshold
             nid = nd.left_id if left else nd.right_id
         assert r["leaf"] == nid
+
+
+def test_cross_check_with_mllib(spark, data_root):
+    from ordino.plans.regression import labelled, tree_cross_check
+
+    folder = str(data_root / "sf0.01")
+    got = {r["model"]: r for r in tree_cross_check(spark, folder).collect()}
+    variance = labelled(spark, folder).agg(F.var_pop("y")).first()[0]
+    assert got["greedy"]["depth"] == 5 and got["greedy"]["train_mse"] < variance
+    assert abs(got["greedy"]["train_mse"] - got["mllib"]["train_mse"]) <= 0.1 * got["mllib"]["train_mse"]
