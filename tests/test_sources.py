@@ -49,3 +49,21 @@ def test_delimited_and_key_fields(spark, tmp_path):
         key_fields("line", ".", 2).alias("rest"), key_fields("line", ".", 1, 2).alias("head")
     )
     assert [tuple(r) for r in keys.collect()] == [("a.4", "2.a"), ("b", "1.b")]
+
+
+def test_adjacency_lines_keep_last_repeat_and_large_maps(spark, tmp_path):
+    from ordino.sources.graphs import read_adjacency, read_edge_list
+
+    big = ", ".join(f"'{i}': {i % 5 + 1}" for i in range(20000))
+    path = tmp_path / "adj.txt"
+    path.write_text("1\t{'2': 1, \"3\": 2, 2: 7}\n4\t{}\nbad line\n5\t{" + big + "}\n")
+    rows = read_adjacency(spark, str(path))
+    one = {(r["dst"], r["weight"]) for r in rows.where("src = 1").collect()}
+    assert one == {(2, 7), (3, 2)}
+    assert rows.where("src = 4").first()["dst"] is None
+    assert rows.where("NOT ok").count() == 1
+    assert rows.where("src = 5").count() == 20000
+    links = tmp_path / "links.txt"
+    links.write_text("a b\n# note\n  c\td extra\nsolo\n")
+    got = [(r["src"], r["dst"]) for r in read_edge_list(spark, str(links)).where("ok").collect()]
+    assert got == [("a", "b"), ("c", "d")]
