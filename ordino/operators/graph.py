@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordino.operators.iterate import RoundStore
+from ordino.session import scratch_path
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -141,6 +142,11 @@ def cached_by_src(transitions: DataFrame) -> SplitEdges:
     """
     spark = transitions.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written once: the counting passes below and any recomputation of the
+    # cache after a lost executor read this copy instead of the input's plan.
+    path = scratch_path(spark, "transitions")
+    transitions.write.mode("overwrite").parquet(path)
+    transitions = spark.read.parquet(path)
     per_src = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
     total = per_src.agg(F.sum("__n")).first()[0] or 0
     share = max(math.ceil(total / n), 1)
