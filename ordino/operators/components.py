@@ -63,23 +63,31 @@ def communicating_classes(
     all_edges = store.save_table("edges", edges.where(F.col("dst").isNotNull()).select("src", "dst").distinct())
     remaining = store.save_table("vertices", vertices.select("id").distinct())
     found: list[DataFrame] = []
+    left = remaining.count()
     for _ in range(max_rounds):
-        if remaining.limit(1).count() == 0:
+        if left == 0:
             break
         live = all_edges.join(remaining.withColumnRenamed("id", "src"), "src").join(
             remaining.withColumnRenamed("id", "dst"), "dst"
         ).select("src", "dst")
-        live = store.save(tick.next(), live)
         proper = live.where(F.col("src") != F.col("dst"))
-        has_in = proper.select(F.col("dst").alias("id")).distinct()
-        has_out = proper.select(F.col("src").alias("id")).distinct()
-        core = remaining.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
-        peeled = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("class_id"))
-        peeled = store.save(tick.next(), peeled)
-        if peeled.limit(1).count() > 0:
-            found.append(peeled)
-            remaining = store.save(tick.next(), core)
+        has_in = proper.select(F.col("dst").alias("id")).distinct().withColumn("__in", F.lit(True))
+        has_out = proper.select(F.col("src").alias("id")).distinct().withColumn("__out", F.lit(True))
+        # One table per round: every remaining vertex, and whether it has both an
+        # in-edge and an out-edge from other remaining vertices (else it is a class of one).
+        flags = store.save(
+            tick.next(),
+            remaining.join(has_in, "id", "left").join(has_out, "id", "left").select(
+                "id", (F.col("__in").isNotNull() & F.col("__out").isNotNull()).alias("in_core")
+            ),
+        )
+        counts = flags.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("in_core"), 1)).alias("core")).first()
+        if counts["core"] < counts["n"]:
+            found.append(flags.where(~F.col("in_core")).select("id", F.col("id").alias("class_id")))
+            remaining = flags.where(F.col("in_core")).select("id")
+            left = counts["core"]
             continue
+        live = store.save(tick.next(), live)
         labels = _propagate_min(live, remaining.select("id", F.col("id").alias("label")), store, tick, max_rounds)
         roots = labels.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("class_id"))
         members = roots
@@ -99,6 +107,7 @@ def communicating_classes(
             frontier = back
         found.append(members)
         remaining = store.save(tick.next(), remaining.join(members, "id", "left_anti"))
+        left = remaining.count()
     else:
         raise RuntimeError(f"classes not found within {max_rounds} rounds")
     classes = found[0]
