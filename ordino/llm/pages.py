@@ -51,6 +51,7 @@ NOT_ARTICLE_NAMES = re.compile(
 
 PART = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*$")
 SPACES = re.compile(r"\s+")
 
 
@@ -104,7 +105,7 @@ def read_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     at = 0
     while at < len(html):
         part = PART.search(html, at)
-        text = html[at : part.start() if part else len(html)]
+        text = html[at : part.start()] if part else UNFINISHED.sub("", html[at:])
         if text and not stack[-1].skip:
             words.append(unescape(text))
         if not part:

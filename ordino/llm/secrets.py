@@ -185,10 +185,11 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
     clean = F.when(F.size(name) > 0, F.aggregate(name, start, step, rest)).otherwise(text)
-    changed = {"text": clean.alias("text")}
+    hidden = found.select(*[clean.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], (F.size(name) > 0).alias(name))
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.size(name) > 0, F.length(clean)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return found.select(*[changed.get(c, F.col(f"`{c}`")) for c in docs.columns])
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        hidden = hidden.withColumn("n_chars", F.when(F.col(f"`{name}`"), length).otherwise(F.col("n_chars")))
+    return hidden.drop(name)
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
