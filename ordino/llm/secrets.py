@@ -172,20 +172,28 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     return tested.select(*[F.col(f"`{c}`") for c in keep], spans.alias(name)), name
 
 
+def hide(text: str | None, spans: list[dict] | None, mark: str) -> str | None:
+    """``text`` with each stretch of overlapping or touching spans replaced by ``mark``."""
+    if not spans:
+        return text
+    parts, at = [], -1
+    for span in spans:
+        if span["start"] > at:
+            parts += [text[max(at, 0) : span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join(parts) + text[at:]
+
+
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """All documents, with each secret in ``text`` replaced by ``mark``; texts without
     secrets stay as they are. A column ``n_chars`` follows the new text."""
     found, name = find_secrets(docs)
-    text, start = F.col("text").cast("string"), F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        joined = F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], between, F.lit(mark)))
-        return F.struct(joined.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+    def hide_all(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([hide(x.as_py(), s.as_py(), mark) for x, s in zip(text, spans)], pa.string())
 
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    clean = F.when(F.size(name) > 0, F.aggregate(name, start, step, rest)).otherwise(text)
-    hidden = found.select(*[clean.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], (F.size(name) > 0).alias(name))
+    changed = {"text": F.arrow_udf(hide_all, "string")(F.col("text").cast("string"), F.col(f"`{name}`"))}
+    hidden = found.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns], (F.size(name) > 0).alias(name))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         hidden = hidden.withColumn("n_chars", F.when(F.col(f"`{name}`"), length).otherwise(F.col("n_chars")))
