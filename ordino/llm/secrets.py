@@ -8,8 +8,8 @@ runs above and below the middle, and for correlation between neighbours; its
 score is the smallest of the three p-values.
 
 Short strings pass such tests by chance, and ordinary words can look even. So
-each token is paired with a decoy, the equally long stretch of letters before
-it. For each encoding and length class, counted over all documents, the lowest score
+each token is paired with a decoy, an equally long stretch of the letters around it
+(tokens without enough text around them aren't counted). For each encoding and length class, counted over all documents, the lowest score
 limit is taken at which decoys pass at most ``FALSE_SHARE`` times as often as
 tokens. Where there is none, nothing of that class is reported.
 
@@ -34,11 +34,13 @@ ASSIGNED_WORDS = ("passw", "secret", "token", "key")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+NO_LETTER = re.compile(r"[^A-Za-z]+")
 KINDS = ["assign", "access", "hex", "random"]
 
 LOWEST_SCORE = 0.001
 SCORE_STEPS = 12  # limits LOWEST_SCORE * 2 ** step
 FALSE_SHARE = 0.05
+NO_DECOY = -2
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = {
@@ -117,9 +119,10 @@ def find_candidates(text: str | None) -> list[tuple[str, int, int, str | None, i
         encoding = infer_encoding(token)
         if not encoding or any(start < e and s < end for s, e in named):
             continue
-        before = re.sub(r"[^A-Za-z]+", "", text[max(0, start - 2 * len(token) - 50) : start])[-len(token) :]
-        found.append(("random", start, end, encoding, length_class(len(token)), score_step(randomness(token, encoding)),
-                      score_step(randomness(before, encoding)) if len(before) == len(token) else -1))
+        size, reach = len(token), 2 * len(token) + 50
+        near = NO_LETTER.sub("", text[max(0, start - reach) : start])[-size:] + NO_LETTER.sub("", text[end : end + reach])
+        found.append(("random", start, end, encoding, length_class(size), score_step(randomness(token, encoding)),
+                      score_step(randomness(near[:size], encoding)) if len(near) >= size else NO_DECOY))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -156,7 +159,7 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     find = F.arrow_udf(_candidates, f"array<{SPAN}>")
     tested = save(docs.select(*[F.col(f"`{c}`") for c in keep], find(F.col(f"`{text}`").cast("string")).alias(name)), "secrets")
     tokens = tested.select(F.explode(name).alias("s")).where("s.kind = 'random'")
-    steps = tokens.select("s.encoding", "s.length_class", F.explode(F.array(
+    steps = tokens.where(F.col("s.decoy_step") != NO_DECOY).select("s.encoding", "s.length_class", F.explode(F.array(
         F.struct(F.col("s.step").alias("step"), F.lit(1).alias("token"), F.lit(0).alias("decoy")),
         F.struct(F.col("s.decoy_step").alias("step"), F.lit(0).alias("token"), F.lit(1).alias("decoy")))).alias("t"))
     counted = steps.groupBy("encoding", "length_class", "t.step").agg(F.sum("t.token"), F.sum("t.decoy")).collect()
