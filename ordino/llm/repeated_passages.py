@@ -133,22 +133,28 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 STRINGS = "gram long, doc_id long, start long, strings array<long>"
-_STRINGS = pa.schema([(c, pa.int64()) for c in ("gram", "doc_id", "start")] + [("strings", pa.list_(pa.int64()))])
+_STRINGS = pa.schema([*[(c, pa.int64()) for c in ("gram", "doc_id", "start")], ("strings", pa.list_(pa.int64()))])
 
 
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the strings from all starts of the given runs."""
+    """Hashes of the strings from all starts of the given runs, in a row for each stretch of one gram."""
     for batch in batches:
         for doc_id, text, listed in zip(*batch.columns):
-            data, out = text.as_py().encode(), []
-            for run in listed.as_py():
-                low, size = run["start"], run["size"]
-                grams = gram_hashes(data[low : low + size + MATCH - 1])
-                out.append((run["gram"], low, string_hashes(grams, np.arange(size)).view(np.int64)))
-            gram, start, strings = zip(*out)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(gram, pa.int64()), pa.array([doc_id.as_py()] * len(out), pa.int64()), pa.array(start, pa.int64()),
-                pa.array(strings, pa.list_(pa.int64()))], schema=_STRINGS)
+            data = text.as_py().encode()
+            gram, first, size = (listed.values.field(i).to_numpy() for i in range(3))
+            order = np.argsort(first)
+            gram, first, size = gram[order], first[order], size[order]
+            start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            gram, piece = np.repeat(gram, size), start // PIECE
+            for n in np.unique(piece):
+                inside, at = piece == n, int(n) * PIECE
+                grams = gram_hashes(data[at : at + PIECE + MATCH - 1])
+                own, place = gram[inside], start[inside]
+                stretch = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (place[1:] != place[:-1] + 1)]))
+                strings = pa.ListArray.from_arrays(
+                    pa.array(np.append(stretch, len(own)), pa.int32()), pa.array(string_hashes(grams, place - at).view(np.int64)))
+                columns = own[stretch], np.full(len(stretch), doc_id.as_py(), np.int64), place[stretch]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), strings.cast(_STRINGS[3].type)], schema=_STRINGS)
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
