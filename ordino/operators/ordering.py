@@ -1,73 +1,41 @@
 """Total, partial, secondary and bucketed sorts, and exact global positions.
 
 The central operator is :func:`add_position`: the dense 1-based place of each
-row in a total order, computed without a single-partition window. Rows are
-cut into key ranges whose bounds come from a bounded hash sample of the keys;
-each range is numbered by a window partitioned on the range id (so ranges
-run in parallel), and the sizes of earlier ranges (one number per range,
-collected) are added as an offset. A hot key value cannot overload a range as
-long as the key list ends with a unique column, because the bounds are
-sampled on the whole key tuple.
+row in a total order, without a task that sees all rows. Spark sorts the rows
+into as many key ranges as there are shuffle partitions, and the sorted rows
+are written once, each with its range and its place there. The sizes of the
+ranges before it (one number per range) then make that place global. One very
+large group of equal keys is spread over many ranges as long as the key list
+ends with a unique column.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordino.operators.keys import (
-    SortKey,
-    bucket_search,
-    normalize,
-    python_order,
-    sort_columns,
-)
-
-# Rows numbered by one window task; more rows make more key ranges.
-DEFAULT_ROWS_PER_RANGE = 4_000_000
-# Upper bound on the number of key ranges (and on the collected sample size).
-DEFAULT_MAX_RANGES = 1024
-# Sampled keys per range used to place the range bounds.
-SAMPLE_PER_RANGE = 32
-
-_RANGE = "__range"
-
-
-def sample_bounds(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    max_ranges: int = DEFAULT_MAX_RANGES,
-) -> list[tuple]:
-    """Sorted bound tuples that cut ``df`` into ranges of about ``rows_per_range`` rows.
-
-    The sample is the rows with the smallest 64-bit hash of their key, at
-    most ``max_ranges * SAMPLE_PER_RANGE`` of them; every task keeps only that
-    many, so the sample is bounded whatever the input size. The hash of the
-    last sampled row also estimates the row count (a k-minimum-values sketch).
-    """
-    names = [n for n, _ in normalize(keys)]
-    cap = max_ranges * SAMPLE_PER_RANGE
-    h = F.xxhash64(*[F.col(n) for n in names]).alias("__h")
-    rows = df.select(h, *names).orderBy("__h", *names).limit(cap).collect()
-    if len(rows) < cap:
-        n_est = float(len(rows))
-    else:
-        frac = (rows[-1]["__h"] + 2**63 + 1) / 2**64
-        n_est = cap / max(frac, 1e-18)
-    n_ranges = int(max(1, min(max_ranges, math.ceil(n_est / max(rows_per_range, 1)))))
-    if n_ranges <= 1 or not rows:
-        return []
-    tuples = sorted((tuple(r[n] for n in names) for r in rows), key=python_order(keys))
-    bounds: list[tuple] = []
-    for j in range(1, n_ranges):
-        b = tuples[(j * len(tuples)) // n_ranges]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
+from ordino.operators.keys import SortKey, normalize, sort_columns
+from ordino.session import scratch_path
+
+_RANGE, _PLACE = "__range", "__place"
+# monotonically_increasing_id() holds the partition above these bits and the row's place below.
+_PLACE_BITS = 33
+
+
+def write_ranges(df: DataFrame, keys: Sequence[SortKey], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted into ascending key ranges and written once under the checkpoint
+    directory, with the range (``__range``) and 0-based place in it (``__place``)."""
+    columns = sort_columns(keys)
+    ranges = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    path = scratch_path(df.sparkSession, "ranges")
+    ranges.sortWithinPartitions(*columns).withColumn(_PLACE, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path).select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.shiftright(_PLACE, _PLACE_BITS).alias(_RANGE),
+        F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias(_PLACE),
+    )
 
 
 def add_position(
@@ -75,32 +43,32 @@ def add_position(
     keys: Sequence[SortKey],
     pos_col: str = "pos",
     weight: str | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    max_ranges: int = DEFAULT_MAX_RANGES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the 1-based place of each row in the order of ``keys``.
 
     With ``weight`` the result is the running sum of that column instead of a
-    row count (the last row of a value holds the cumulative total). Key
-    columns must not be NULL; end the keys with a unique column to make the
-    place of every row deterministic.
+    row count (the last row of a value holds the cumulative total). End the
+    keys with a unique column to make the place of every row deterministic.
     """
-    bounds = sample_bounds(df, keys, rows_per_range, max_ranges)
-    rid = bucket_search(keys, bounds) if bounds else F.lit(0)
-    tagged = df.withColumn(_RANGE, rid)
-    size = F.sum(F.col(weight)).cast("bigint") if weight else F.count(F.lit(1))
-    sizes = {r[_RANGE]: (r["n"] or 0) for r in tagged.groupBy(_RANGE).agg(size.alias("n")).collect()}
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_RANGE) + 1)
-    w = Window.partitionBy(_RANGE).orderBy(*sort_columns(keys))
+    return _number(write_ranges(df, keys, partitions), pos_col, weight).drop(_RANGE, _PLACE)
+
+
+def _number(ranges: DataFrame, pos_col: str, weight: str | None = None) -> DataFrame:
+    size = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    offsets = ranges.groupBy(_RANGE).agg(size.alias("__size")).select(
+        _RANGE, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset")
+    )
+    inside = F.col(_PLACE) + 1
     if weight:
-        local = F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        local = F.row_number().over(w)
-    return tagged.withColumn(pos_col, (offset + local).cast("bigint")).drop(_RANGE)
+        inside = F.sum(weight).over(Window.partitionBy(_RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        ranges.withColumn(pos_col, inside)
+        .join(F.broadcast(offsets), _RANGE)
+        .withColumn(pos_col, (F.col("__offset") + F.coalesce(pos_col, F.lit(0))).cast("bigint"))
+        .drop("__offset")
+    )
 
 
 def add_group_position(
@@ -108,21 +76,26 @@ def add_group_position(
     groups: Sequence[str],
     keys: Sequence[SortKey],
     pos_col: str = "pos",
-    **kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """1-based place of each row within its group, in the order of ``keys``.
 
-    The whole table is numbered once in (groups, keys) order and each group's
-    first place is subtracted, so one very large group is spread over many
-    ranges instead of one window task.
+    Rows are numbered within their group and key range. Only a group that goes
+    on from the range before needs the number of its earlier rows: one group
+    in each range at most, so that table is as small as the list of ranges.
     """
-    full = [*groups, *normalize(keys)]
-    ranked = add_position(df, full, "__gpos", **kwargs)
-    starts = ranked.groupBy(*groups).agg(F.min("__gpos").alias("__gstart"))
+    ranges = write_ranges(df, [*groups, *normalize(keys)], partitions)
+    starts = ranges.groupBy(_RANGE, *groups).agg(F.min(_PLACE).alias("__start"), F.count(F.lit(1)).alias("__size"))
+    earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = starts.withColumn("__before", F.sum("__size").over(earlier)).where("__before > 0").select(_RANGE, "__before", F.lit(0).alias("__start"))
+    inside = Window.partitionBy(_RANGE, *groups).orderBy(_PLACE)
+    numbered = ranges.withColumn(pos_col, F.row_number().over(inside))
+    first = F.col(_PLACE) - F.col(pos_col) + 1  # where the row's group starts in its range
     return (
-        ranked.join(starts, on=list(groups), how="inner")
-        .withColumn(pos_col, F.col("__gpos") - F.col("__gstart") + 1)
-        .drop("__gpos", "__gstart")
+        numbered.withColumn("__start", first)
+        .join(F.broadcast(carried), [_RANGE, "__start"], "left")
+        .withColumn(pos_col, (F.col(pos_col) + F.coalesce("__before", F.lit(0))).cast("bigint"))
+        .select(*[F.col(f"`{c}`") for c in df.columns if c != pos_col], pos_col)
     )
 
 

@@ -8,13 +8,13 @@ row order is not part of a DataFrame's content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordino.functions.text import first_char, last_char
 from ordino.operators import boundaries as bnd
 from ordino.operators.buckets import hash_bucket, lookup_bucket, prefix_bucket, range_bucket
-from ordino.operators.keys import bucket_search, desc, python_order
+from ordino.operators.keys import bucket_search, desc
 from ordino.operators.ordering import (
     add_position,
     bucketed_sort,
@@ -35,8 +35,8 @@ from ordino.sources.text import parse_count_lines as parse_lines
 
 # Fixed thresholds of the three ordered count ranges, highest range first.
 COUNT_THRESHOLDS = (20, 10)
-# Largest boundary sample per bucket of the balanced sort (rank error about 1/10000 of a bucket).
-MAX_SAMPLE_PER_BUCKET = 10_000
+# Sampled words for each bucket of the balanced sort, besides the sampled share.
+SAMPLE_PER_BUCKET = 100
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,23 +109,17 @@ def balanced_total_sort(
     """Word totals in ``n_buckets`` ordered partitions of even size.
 
     Boundaries are quantiles of a reproducible sample of the (total, word)
-    keys: about ``fraction`` of the words, but at least 100 and at most
-    ``MAX_SAMPLE_PER_BUCKET`` per bucket, so small inputs still split evenly
-    and the sample collected on the driver stays bounded at any input size.
+    keys: ``fraction`` of the words plus ``SAMPLE_PER_BUCKET`` for each bucket, so
+    small inputs split evenly too. Only the boundaries reach the driver.
     """
     out = output_dir(spark, "balanced-sort", out_dir)
     t = materialize(word_totals(spark, folder), f"{out}/totals")
     keys = [desc("total"), "word"]
-    n = t.count()
-    take = min(max(int(n * fraction), 100 * n_buckets), MAX_SAMPLE_PER_BUCKET * n_buckets)
-    sample = fixed_size_sample(t, take, "word", seed=42).select("total", "word").collect()
-    ordered = sorted(((r["total"], r["word"]) for r in sample), key=python_order(keys))
-    bounds = []
-    for j in range(1, n_buckets):
-        if ordered:
-            b = ordered[(j * len(ordered)) // n_buckets]
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
+    share = min(1.0, fraction + SAMPLE_PER_BUCKET * n_buckets / max(t.count(), 1))
+    sample = add_position(bernoulli_sample(t, "word", share, seed=42).select("total", "word"), keys)
+    n = sample.count()
+    places = sorted({j * n // n_buckets + 1 for j in range(1, n_buckets)} if n else [])
+    bounds = [(r["total"], r["word"]) for r in sample.where(F.col("pos").isin(places)).orderBy("pos").collect()] if places else []
     bucket = bucket_search(keys, bounds) if bounds else F.lit(0)
     ranked = total_order_sort(t, keys, bucket.cast("int")).select("bucket", "pos", "word", "total")
     ranked = materialize(ranked, f"{out}/ranked")
@@ -240,7 +234,7 @@ def write_word_totals_text(spark: SparkSession, folder: str, out_dir: str | None
     """Write ``word<TAB>total`` lines (replacing earlier output) and return them read back."""
     out = output_dir(spark, "word-totals-text", out_dir)
     write_kv_text(word_totals(spark, folder), out, "word", "total")
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def write_word_totals_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -258,26 +252,14 @@ def write_word_totals_json(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def top_words_per_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """A reducer over sorted groups: the three highest totals per first character.
+    """The three words with the highest totals for each first character.
 
-    Totals are computed by the built-in aggregate; the reducer then reads each
-    prefix group in (total desc, word) order and stops after three values.
+    Spark drops all but three words of each prefix in every task before it
+    shuffles them.
     """
     t = word_totals(spark, folder).withColumn("prefix", first_char("word"))
-
-    def top3(key, values):
-        for rank, rec in enumerate(values, start=1):
-            if rank > 3:
-                return
-            yield (key[0], rank, rec["word"], rec["total"])
-
-    return reduce_groups(
-        t.select("prefix", "word", "total"),
-        ["prefix"],
-        top3,
-        "prefix string, rank int, word string, total bigint",
-        order_by=[desc("total"), "word"],
-    )
+    rank = F.row_number().over(Window.partitionBy("prefix").orderBy(F.desc("total"), "word"))
+    return t.withColumn("rank", rank).where("rank <= 3").select("prefix", "rank", "word", "total")
 
 
 def bucketed_sort_by_prefix(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -39,13 +39,21 @@ def json_kind(v: Column) -> Column:
 
 def single_json_value(text: Column) -> Column:
     """The one JSON value in ``text`` as a variant, or NULL when it is not exactly one."""
+    # text that closes the added bracket early can't also fit as a member's value
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.element_at(items, 1))
+    return F.when((F.size(items) == 1) & member.isNotNull(), F.element_at(items, 1))
+
+
+def allow_repeated_names(lines: DataFrame) -> None:
+    """Objects may name a member twice (the last one counts), as RFC 8259 has it."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def check_json_values(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``ok`` (the line is one JSON value, blanks around allowed) and ``kind``."""
+    allow_repeated_names(lines)
     v = single_json_value(F.col(line_col))
     return (
         lines.withColumn("json_tmp", v)
@@ -61,6 +69,7 @@ def parse_json_kv(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``valid``, ``key_json`` and ``value_json`` (variants, NULL on invalid
     lines), ``key_type`` and ``value_type`` (JSON kinds).
     """
+    allow_repeated_names(lines)
     line = F.col(line_col)
     n_tabs = separator_count(line, "\t")
     key_text = F.substring_index(line, "\t", 1)

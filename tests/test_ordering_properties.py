@@ -1,6 +1,6 @@
 """Ordering operators keep every row and number them right under heavy skew.
 
-One key holds a third of the rows. Small ``rows_per_range`` values force many
+One key holds a third of the rows. Many ``partitions`` force many
 key ranges, so the numbering is checked across range borders and inside a
 group spread over several ranges.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordino.operators import boundaries as bnd
 from ordino.operators.keys import desc
-from ordino.operators.ordering import add_group_position, add_position, rebalance, sample_bounds
+from ordino.operators.ordering import add_group_position, add_position, rebalance, write_ranges
 from ordino.operators.sampling import bernoulli_sample, fixed_size_sample
 
 
@@ -30,7 +30,7 @@ def skewed(spark):
 
 def test_global_position_under_skew(skewed):
     rows, df = skewed
-    got = add_position(df, ["user", desc("t"), "id"], "pos", rows_per_range=100).collect()
+    got = add_position(df, ["user", desc("t"), "id"], "pos", partitions=30).collect()
     want = sorted(rows, key=lambda r: (r[1], -r[2], r[0]))
     assert [r["id"] for r in sorted(got, key=lambda r: r["pos"])] == [r[0] for r in want]
     assert sorted(r["pos"] for r in got) == list(range(1, len(rows) + 1))
@@ -38,13 +38,19 @@ def test_global_position_under_skew(skewed):
 
 def test_hot_group_is_split_over_ranges(skewed):
     _, df = skewed
-    bounds = sample_bounds(df, ["user", "t", "id"], rows_per_range=100)
-    assert sum(1 for b in bounds if b[0] == 1) >= 3
+    ranges = write_ranges(df, ["user", "t", "id"], partitions=30)
+    assert ranges.where("user = 1").select("__range").distinct().count() >= 3
+
+
+def test_numbering_many_tasks_needs_no_single_task(spark):
+    df = spark.range(0, 400_000, 1, 80).select((F.col("id") * 7919 % 400_000).alias("k"))
+    numbered = add_position(df, ["k"])
+    assert numbered.where("pos <> k + 1").count() == 0 and numbered.count() == 400_000
 
 
 def test_group_position_under_skew(skewed):
     rows, df = skewed
-    got = {r["id"]: r["pos"] for r in add_group_position(df, ["user"], ["t", "id"], "pos", rows_per_range=100).collect()}
+    got = {r["id"]: r["pos"] for r in add_group_position(df, ["user"], ["t", "id"], "pos", partitions=30).collect()}
     by_user = {}
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
         by_user.setdefault(r[1], []).append(r[0])
@@ -54,7 +60,7 @@ def test_group_position_under_skew(skewed):
 
 def test_running_weight_position(skewed):
     rows, df = skewed
-    got = {r["id"]: r["pos"] for r in add_position(df, ["t", "id"], "pos", weight="t", rows_per_range=200).collect()}
+    got = {r["id"]: r["pos"] for r in add_position(df, ["t", "id"], "pos", weight="t", partitions=15).collect()}
     total, want = 0, {}
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
         total += r[2]

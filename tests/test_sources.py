@@ -67,3 +67,14 @@ def test_adjacency_lines_keep_last_repeat_and_large_maps(spark, tmp_path):
     links.write_text("a b\n# note\n  c\td extra\nsolo\n")
     got = [(r["src"], r["dst"]) for r in read_edge_list(spark, str(links)).where("ok").collect()]
     assert got == [("a", "b"), ("c", "d")]
+
+
+def test_text_around_one_json_value_is_rejected(spark):
+    from ordino.sources.jsonkv import check_json_values, parse_json_kv
+
+    bad = ["1] junk", "1],[2", "1} x", '1,"x":2', "", "1 2"]
+    good = ['{"a":1,"a":2}', " 1 ", "null", "[1,[2]]"]
+    lines = spark.createDataFrame([(x,) for x in bad + good], "line string")
+    assert {r.line: r.ok for r in check_json_values(lines).collect()} == dict.fromkeys(bad, False) | dict.fromkeys(good, True)
+    records = spark.createDataFrame([(f"1\t{x}",) for x in bad + good], "line string")
+    assert {r.line[2:] for r in parse_json_kv(records).where("valid").collect()} == set(good)
