@@ -15,105 +15,103 @@ short and a lost executor never forces a recomputation from the start.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordino.operators.graph import SplitEdges, cached_by_src, join_out_edges
 from ordino.operators.iterate import RoundStore
 
 
-class _Counter:
-    def __init__(self) -> None:
-        self.k = 0
-
-    def next(self) -> int:
-        self.k += 1
-        return self.k
-
-
-def _propagate_min(edges: DataFrame, labels: DataFrame, store: RoundStore, tick: _Counter, max_steps: int,
-                   forward: bool = True) -> DataFrame:
-    """Lower each vertex's ``label`` to the smallest label of a vertex that reaches it."""
-    a, b = ("src", "dst") if forward else ("dst", "src")
-    for _ in range(max_steps):
-        cand = edges.join(labels.withColumnRenamed("id", a), a).groupBy(F.col(b).alias("id")).agg(
-            F.min("label").alias("cand")
+def _lowest_reaching(out_edges: SplitEdges, vertices: DataFrame, store: RoundStore, rounds: Iterator[int]) -> DataFrame:
+    """``id, label``: the smallest id of a vertex that reaches each vertex."""
+    labels = vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
+    while not labels.where("changed").isEmpty():
+        # Only a label that fell in the last round can lower others.
+        offers = join_out_edges(out_edges, labels.where("changed").select("id", "label"))
+        lowest = offers.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
+        labels = store.save(
+            next(rounds),
+            labels.join(lowest, "id", "left").select(
+                "id",
+                F.least("label", "offer").alias("label"),
+                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+            ),
         )
-        nxt = labels.join(cand, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("changed"),
+    return labels.select("id", "label")
+
+
+def _peel(live: DataFrame, store: RoundStore, rounds: Iterator[int]) -> DataFrame:
+    """``live`` without edges at vertices that lack an in-edge or an out-edge, until none is left."""
+    left, before = live.count(), None
+    while left and left != before:
+        ends = live.select(
+            F.explode(F.array(
+                F.struct(F.col("src").alias("id"), F.lit(True).alias("leaves")),
+                F.struct(F.col("dst").alias("id"), F.lit(False).alias("leaves")),
+            )).alias("end")
+        ).select("end.*")
+        core = ends.groupBy("id").agg(F.max("leaves").alias("out"), F.min("leaves").alias("only_out")).where(
+            F.col("out") & ~F.col("only_out")
         )
-        nxt = store.save(tick.next(), nxt)
-        labels = nxt.select("id", "label")
-        if nxt.where(F.col("changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not settle within {max_steps} steps")
+        live = store.save(next(rounds), _between(live, core))
+        left, before = live.count(), left
+    return live
+
 
+def _between(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Edges with both ends among ``vertices``."""
+    return edges.join(vertices.select(F.col("id").alias("src")), "src", "left_semi").join(
+        vertices.select(F.col("id").alias("dst")), "dst", "left_semi"
+    ).select("src", "dst")
 
-def communicating_classes(
-    edges: DataFrame, vertices: DataFrame, max_rounds: int = 10_000, store: RoundStore | None = None
-) -> DataFrame:
+
+def communicating_classes(edges: DataFrame, vertices: DataFrame, store: RoundStore | None = None) -> DataFrame:
     """``id, class_id, recurrent`` for every vertex of a directed graph.
 
     ``class_id`` is the smallest id of the vertex's class; ``recurrent`` is
-    true when no edge leads from the class to another class.
+    true when no edge leads from the class to another class. Every round
+    settles at least one vertex, so the search always ends. A graph without
+    vertices gives no rows.
     """
-    spark = edges.sparkSession
-    store = store or RoundStore(spark, name="classes")
-    tick = _Counter()
-    all_edges = store.save_table("edges", edges.where(F.col("dst").isNotNull()).select("src", "dst").distinct())
+    store = store or RoundStore(edges.sparkSession, name="classes")
+    rounds = count(1)
+    all_edges = store.save_table(
+        "edges", edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+    )
     remaining = store.save_table("vertices", vertices.select("id").distinct())
-    found: list[DataFrame] = []
-    left = remaining.count()
-    for _ in range(max_rounds):
-        if left == 0:
+    found = remaining.select("id", F.col("id").alias("class_id")).limit(0)
+    live = all_edges
+    while True:
+        live = _peel(live, store, rounds)
+        core = store.save(next(rounds), live.select(F.col("src").alias("id")).distinct())
+        found = found.unionByName(remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("class_id")))
+        if core.isEmpty():
             break
-        live = all_edges.join(remaining.withColumnRenamed("id", "src"), "src").join(
-            remaining.withColumnRenamed("id", "dst"), "dst"
-        ).select("src", "dst")
-        proper = live.where(F.col("src") != F.col("dst"))
-        has_in = proper.select(F.col("dst").alias("id")).distinct().withColumn("__in", F.lit(True))
-        has_out = proper.select(F.col("src").alias("id")).distinct().withColumn("__out", F.lit(True))
-        # One table per round: every remaining vertex, and whether it has both an
-        # in-edge and an out-edge from other remaining vertices (else it is a class of one).
-        flags = store.save(
-            tick.next(),
-            remaining.join(has_in, "id", "left").join(has_out, "id", "left").select(
-                "id", (F.col("__in").isNotNull() & F.col("__out").isNotNull()).alias("in_core")
-            ),
+        out_edges = cached_by_src(live.withColumn("p", F.lit(1.0)))
+        labels = _lowest_reaching(out_edges, core, store, rounds)
+        out_edges.unpersist()
+        # Classes lie within one colour, so only its inner edges lead back to a root.
+        inner = (
+            live.join(labels.select(F.col("id").alias("src"), F.col("label").alias("from")), "src")
+            .join(labels.select(F.col("id").alias("dst"), F.col("label").alias("to")), "dst")
+            .where(F.col("from") == F.col("to"))
         )
-        counts = flags.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("in_core"), 1)).alias("core")).first()
-        if counts["core"] < counts["n"]:
-            found.append(flags.where(~F.col("in_core")).select("id", F.col("id").alias("class_id")))
-            remaining = flags.where(F.col("in_core")).select("id")
-            left = counts["core"]
-            continue
-        live = store.save(tick.next(), live)
-        labels = _propagate_min(live, remaining.select("id", F.col("id").alias("label")), store, tick, max_rounds)
-        roots = labels.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("class_id"))
-        members = roots
-        frontier = roots
-        while True:
-            back = (
-                live.join(frontier.withColumnRenamed("id", "dst"), "dst")
-                .select(F.col("src").alias("id"), "class_id")
-                .join(labels.withColumnRenamed("label", "class_id"), ["id", "class_id"], "left_semi")
-                .join(members, ["id", "class_id"], "left_anti")
-                .distinct()
-            )
-            back = store.save(tick.next(), back)
-            if back.limit(1).count() == 0:
-                break
-            members = store.save(tick.next(), members.unionByName(back))
-            frontier = back
-        found.append(members)
-        remaining = store.save(tick.next(), remaining.join(members, "id", "left_anti"))
-        left = remaining.count()
-    else:
-        raise RuntimeError(f"classes not found within {max_rounds} rounds")
-    classes = found[0]
-    for f in found[1:]:
-        classes = classes.unionByName(f)
-    classes = store.save(tick.next(), classes)
+        in_edges = cached_by_src(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1.0).alias("p")))
+        members = labels.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("class_id"))
+        frontier = members = store.save(next(rounds), members)
+        while not frontier.isEmpty():
+            back = join_out_edges(in_edges, frontier).select(F.col("dst").alias("id"), "class_id").distinct()
+            frontier = store.save(next(rounds), back.join(members, "id", "left_anti"))
+            members = members.unionByName(frontier)
+        in_edges.unpersist()
+        members = store.save(next(rounds), members)
+        found = found.unionByName(members)
+        remaining = store.save(next(rounds), core.join(members, "id", "left_anti"))
+        live = store.save(next(rounds), _between(live, remaining))
+    classes = store.save(next(rounds), found)
     leaving = (
         all_edges.join(classes.withColumnRenamed("id", "src").withColumnRenamed("class_id", "c_src"), "src")
         .join(classes.withColumnRenamed("id", "dst").withColumnRenamed("class_id", "c_dst"), "dst")

@@ -246,27 +246,31 @@ def pagerank_weighted(
     return ranks.select("id", F.col("value").alias("rank"))
 
 
-def _normalized_round(q: DataFrame, verts: DataFrame, ranks: DataFrame, n: int, m: float, d: float) -> DataFrame:
-    inc = propagate(q, ranks)
-    base = (1 - d) / n + d * m / n
-    return verts.join(inc, "id", "left").select(
-        "id", "__has_out", (F.lit(base) + F.lit(d) * F.coalesce(F.col("value"), F.lit(0.0))).alias("value")
+def _normalized_round(q: SplitEdges, ranks: DataFrame, n: int, dangling: float, d: float) -> DataFrame:
+    """The next ranks, each with the size of its change."""
+    received = propagate(q, ranks.select("id", "value")).withColumnRenamed("value", "__in")
+    rank = F.lit((1 - d) / n + d * dangling / n) + F.lit(d) * F.coalesce(F.col("__in"), F.lit(0.0))
+    return ranks.join(received, "id", "left").select(
+        "id", "__has_out", rank.alias("value"), F.abs(rank - F.col("value")).alias("change")
     )
 
 
-def _dangling_mass(ranks: DataFrame) -> float:
-    row = ranks.agg(F.sum(F.when(~F.col("__has_out"), F.col("value")).otherwise(0.0)).alias("m")).first()
-    return float(row["m"] or 0.0)
+def _round_totals(ranks: DataFrame) -> tuple[float, float]:
+    """Rank held by vertices without out-edges, and the total change of the round."""
+    row = ranks.agg(F.sum(F.when(~F.col("__has_out"), F.col("value"))).alias("m"), F.sum("change").alias("c")).first()
+    return row["m"] or 0.0, row["c"] or 0.0
 
 
-def _prepare_normalized(edges: DataFrame, vertices: DataFrame, store: RoundStore):
-    q = cached_by_src(transition_matrix(edges))
-    verts = vertices.select("id").join(_outgoing(edges).withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.coalesce(F.col("__has_out"), F.lit(False)).alias("__has_out")
+def _even_ranks(edges: DataFrame, vertices: DataFrame, store: RoundStore) -> tuple[DataFrame, int]:
+    """Round 0 of the normalized PageRank (``1/N`` everywhere), and N."""
+    verts = store.save_table(
+        "vertices",
+        vertices.select("id").join(_outgoing(edges).withColumnRenamed("src", "id"), "id", "left").select(
+            "id", F.coalesce(F.col("__has_out"), F.lit(False)).alias("__has_out")
+        ),
     )
-    verts = store.save_table("vertices", verts)
     n = verts.count()
-    return q, verts, n
+    return verts.select("id", "__has_out", F.lit(1.0 / max(n, 1)).alias("value"), F.lit(None).cast("double").alias("change")), n
 
 
 def pagerank_normalized(
@@ -280,16 +284,17 @@ def pagerank_normalized(
     ``rank = (1-d)/N + d * (in(v) + m/N)`` with ``m`` the rank on dangling vertices.
 
     ``m`` is one number per round, computed by an aggregate and passed to the
-    next round as a literal.
+    next round as a literal. A graph without vertices gives no rows.
     """
-    spark = edges.sparkSession
-    store = store or RoundStore(spark, name="pagerank-normalized")
-    q, verts, n = _prepare_normalized(edges, vertices, store)
-    ranks = verts.withColumn("value", F.lit(1.0 / n))
-    for k in range(1, iterations + 1):
-        m = _dangling_mass(ranks)
-        ranks = store.save(k, _normalized_round(q, verts, ranks, n, m, d))
-    q.unpersist()
+    store = store or RoundStore(edges.sparkSession, name="pagerank-normalized")
+    edges = store.save_table("edges", edges)
+    ranks, n = _even_ranks(edges, vertices, store)
+    if n:
+        q = cached_by_src(transition_matrix(edges))
+        for k in range(1, iterations + 1):
+            dangling, _ = _round_totals(ranks)
+            ranks = store.save(k, _normalized_round(q, ranks, n, dangling, d))
+        q.unpersist()
     return ranks.select("id", F.col("value").alias("rank"))
 
 
@@ -303,34 +308,28 @@ def pagerank_converged(
 ) -> DataFrame:
     """``id, rank, iterations``: the normalized update until the L1 change is below ``tol``.
 
-    Every round is saved; with a ``store`` whose folder already holds rounds
-    of the same run, the loop resumes after the last complete one. Raises
-    when ``max_iter`` rounds do not settle.
+    Every round is saved with its change; with a ``store`` whose folder already
+    holds rounds of the same run, the loop resumes after the last complete one,
+    and a settled run is returned as it is. Raises when ``max_iter`` rounds do
+    not settle. A graph without vertices gives no rows.
     """
-    spark = edges.sparkSession
-    store = store or RoundStore(spark, name="pagerank-converged")
-    q, verts, n = _prepare_normalized(edges, vertices, store)
-    start = store.last_complete()
-    if start is None:
-        k, ranks = 0, verts.withColumn("value", F.lit(1.0 / n))
-    else:
-        k, ranks = start, store.load(start)
-    while True:
-        if k >= max_iter:
-            q.unpersist()
-            raise RuntimeError(f"PageRank did not settle within {max_iter} rounds (tolerance {tol})")
-        m = _dangling_mass(ranks)
-        nxt = store.save(k + 1, _normalized_round(q, verts, ranks, n, m, d))
-        change = (
-            nxt.alias("a")
-            .join(ranks.alias("b"), "id")
-            .agg(F.sum(F.abs(F.col("a.value") - F.col("b.value"))).alias("c"))
-            .first()["c"]
-        )
-        k, ranks = k + 1, nxt
-        if change < tol:
-            break
-    q.unpersist()
+    store = store or RoundStore(edges.sparkSession, name="pagerank-converged")
+    edges = store.save_table("edges", edges)
+    ranks, n = _even_ranks(edges, vertices, store)
+    k = store.last_complete() or 0
+    if k:
+        ranks = store.load(k)
+    if n:
+        q = cached_by_src(transition_matrix(edges))
+        dangling, change = _round_totals(ranks)
+        while k == 0 or change >= tol:
+            if k >= max_iter:
+                q.unpersist()
+                raise RuntimeError(f"PageRank did not settle within {max_iter} rounds (tolerance {tol})")
+            k += 1
+            ranks = store.save(k, _normalized_round(q, ranks, n, dangling, d))
+            dangling, change = _round_totals(ranks)
+        q.unpersist()
     return ranks.select("id", F.col("value").alias("rank"), F.lit(k).cast("int").alias("iterations"))
 
 

@@ -33,13 +33,13 @@ class RoundStore:
     def save(self, k: int, df: DataFrame) -> DataFrame:
         """Write round ``k`` and return it read back from storage."""
         df.write.mode("overwrite").parquet(self.path(k))
-        return self.spark.read.parquet(self.path(k))
+        return self.spark.read.schema(df.schema).parquet(self.path(k))
 
     def save_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a fixed input of the run (edges, vertices) once and read it back."""
         path = f"{self.root}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def last_complete(self) -> int | None:
         """The highest round whose write finished, or None."""

@@ -22,11 +22,14 @@ import shlex
 import subprocess
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordino.operators.keys import SortKey, sort_columns
@@ -34,10 +37,16 @@ from ordino.operators.keys import SortKey, sort_columns
 _BATCH = 4096
 
 
-def _schema_names(schema: str | StructType) -> list[str]:
-    if isinstance(schema, StructType):
-        return schema.fieldNames()
-    return StructType.fromDDL(schema).fieldNames()
+def _in_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Output tuples as Arrow batches; NULLs and large integers stay exact."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, _BATCH)):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _arrow_schema(schema: str | StructType) -> pa.Schema:
+    return to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
 
 def map_records(
@@ -52,34 +61,23 @@ def map_records(
     ``state = init()`` is created once per task; ``final(state)`` may yield
     more tuples after the task's last record.
     """
-    names = _schema_names(schema)
+    arrow = _arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         state = init() if init else None
-        out: list[Sequence] = []
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                for row in fn(rec, state):
-                    out.append(row)
-                    if len(out) >= _BATCH:
-                        yield pd.DataFrame(out, columns=names)
-                        out = []
+        for batch in batches:
+            for record in batch.to_pylist():
+                yield from fn(record, state)
         if final:
-            for row in final(state):
-                out.append(row)
-                if len(out) >= _BATCH:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
+            yield from final(state)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(lambda batches: _in_batches(results(batches), arrow), schema)
 
 
 class _RowStream:
-    """A peekable stream of records over a sequence of pandas batches."""
+    """A peekable stream of records over a sequence of Arrow batches."""
 
-    def __init__(self, batches: Iterator[pd.DataFrame]):
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
         self._batches = batches
         self._rows: list[dict] = []
         self._i = 0
@@ -87,7 +85,7 @@ class _RowStream:
     def peek(self) -> dict | None:
         while self._i >= len(self._rows):
             try:
-                self._rows = next(self._batches).to_dict("records")
+                self._rows = next(self._batches).to_pylist()
             except StopIteration:
                 return None
             self._i = 0
@@ -112,38 +110,27 @@ def reduce_groups(
     inside each partition; ``values`` is a one-pass iterator over the group's
     records in that order. Values the reducer leaves unread are skipped.
     """
-    names = _schema_names(schema)
+    arrow = _arrow_schema(schema)
     key_names = list(keys)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         stream = _RowStream(batches)
-        out: list[Sequence] = []
-        while stream.peek() is not None:
-            first = stream.peek()
+        while (first := stream.peek()) is not None:
             key = tuple(first[k] for k in key_names)
 
             def values(key=key) -> Iterator[dict]:
-                while True:
-                    nxt = stream.peek()
-                    if nxt is None or tuple(nxt[k] for k in key_names) != key:
-                        return
+                while (record := stream.peek()) is not None and tuple(record[k] for k in key_names) == key:
                     yield stream.take()
 
-            it = values()
-            for row in fn(key, it):
-                out.append(row)
-                if len(out) >= _BATCH:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-            for _ in it:
+            group = values()
+            yield from fn(key, group)
+            for _ in group:
                 pass
-        if out:
-            yield pd.DataFrame(out, columns=names)
 
     arranged = df.repartition(*[F.col(k) for k in key_names]).sortWithinPartitions(
         *[F.col(k) for k in key_names], *sort_columns(order_by)
     )
-    return arranged.mapInPandas(run, schema)
+    return arranged.mapInArrow(lambda batches: _in_batches(results(batches), arrow), schema)
 
 
 def pipe_records(

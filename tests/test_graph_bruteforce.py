@@ -201,3 +201,22 @@ def test_hub_source_is_split_and_ranks_stay_exact(spark):
         x = 0.15 / n + 0.85 * (x @ p)
     got = {r["id"]: r["rank"] for r in g.pagerank_normalized(df, verts, 20).collect()}
     assert [got[i] for i in range(n)] == pytest.approx(list(x), rel=1e-9)
+
+
+def test_graph_without_vertices_gives_no_rows(spark):
+    edges = spark.createDataFrame([], "src bigint, dst bigint, weight bigint")
+    vertices = g.vertex_set(edges)
+    classes = comp.communicating_classes(edges, vertices)
+    assert classes.count() == 0
+    assert comp.chain_period(edges, classes).count() == 0
+    assert g.pagerank_normalized(edges, vertices).count() == 0
+    assert g.pagerank_converged(edges, vertices).count() == 0
+
+
+def test_settled_pagerank_is_not_run_again(spark, out_dir):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 2), (3, 4, 1)], "src bigint, dst bigint, weight bigint")
+    first, again = (
+        {tuple(r) for r in g.pagerank_converged(edges, g.vertex_set(edges), store=g.new_store(spark, "pr", out_dir)).collect()}
+        for _ in range(2)
+    )
+    assert first == again and len(first) == 4
