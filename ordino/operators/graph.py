@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -202,6 +203,35 @@ def power_iteration(
     return x.select(F.lit(steps).alias("step"), "id", F.col("value").alias("p"))
 
 
+def absorption(
+    transitions: DataFrame, classes: DataFrame, tol: float = 1e-7, store: RoundStore | None = None
+) -> DataFrame:
+    """``class_id, n_states, p``: chance that a walk from an evenly chosen state ends in each recurrent class.
+
+    ``classes`` are ``id, class_id, recurrent``. A walk that enters a recurrent
+    class is done, so each round moves only the walks still outside, until what is
+    left of them is below the share ``tol`` of a single start.
+    """
+    store = store or RoundStore(transitions.sparkSession, name="absorption")
+    classes = store.save_table("classes", classes)
+    n = classes.count()
+    outside = classes.where(~F.col("recurrent")).select("id")
+    q = cached_by_src(transitions.join(outside.withColumnRenamed("id", "src"), "src", "left_semi"))
+    walks = classes.select("id", "class_id", "recurrent", F.lit(1.0).alias("value"))
+    ended, k = [], 0
+    while True:
+        ended.append(walks.where("recurrent").select("class_id", "value"))
+        walking = walks.where(~F.col("recurrent")).select("id", "value")
+        if (walking.agg(F.sum("value")).first()[0] or 0.0) < tol:
+            break
+        k += 1
+        walks = store.save(k, propagate(q, walking).join(classes, "id").select("id", "class_id", "recurrent", "value"))
+    q.unpersist()
+    arrivals = reduce(DataFrame.unionByName, ended).groupBy("class_id").agg((F.sum("value") / max(n, 1)).alias("p"))
+    sizes = classes.where("recurrent").groupBy("class_id").agg(F.count(F.lit(1)).alias("n_states"))
+    return sizes.join(arrivals, "class_id").select("class_id", "n_states", "p")
+
+
 def k_step_probabilities(transitions: DataFrame, k: int) -> DataFrame:
     """``src, dst, p``: entries of ``Q^k``, by repeated join on the middle state and sum."""
     result = transitions.select("src", "dst", "p")
@@ -333,6 +363,46 @@ def pagerank_converged(
     return ranks.select("id", F.col("value").alias("rank"), F.lit(k).cast("int").alias("iterations"))
 
 
+def pagerank_by_topic(
+    transitions: DataFrame, topics: DataFrame, d: float = 0.85, tol: float = 1e-5, store: RoundStore | None = None
+) -> DataFrame:
+    """``topic, id, rank``: PageRank with jumps only to the vertices of one topic, for every topic.
+
+    ``transitions`` are ``src, dst, p``; ``topics`` names the one ``topic`` of each
+    ``id``. Rank on vertices without out-edges jumps too. That only scales a
+    topic's ranks, so it is left out of the rounds and made up by scaling each
+    topic to a sum of one. Rounds end when no rank can be off by more than the
+    share ``tol`` of itself. A vertex that a topic doesn't reach has rank 0.
+    """
+    store = store or RoundStore(transitions.sparkSession, name="topic-pagerank")
+    topics = store.save_table("topics", topics.select("topic", "id"))
+    sizes = topics.groupBy("topic").agg((1.0 / F.count(F.lit(1))).alias("jump"))
+    jumps = store.save_table("jumps", topics.join(sizes, "topic").select("topic", "id", "jump"))
+    q = cached_by_src(transitions)
+    ranks, k, settled = jumps.select("topic", "id", F.col("jump").alias("value")), 0, False
+    while not settled:
+        k += 1
+        moved = join_out_edges(q, ranks.select("topic", "id", "value")).select(
+            "topic", F.col("dst").alias("id"), (F.col("value") * F.col("p") * d).alias("value")
+        )
+        given = moved.unionByName(jumps.withColumnRenamed("jump", "value"))
+        # The rank before goes along as a row of its own, which saves a join.
+        both = given.withColumn("old", F.lit(0.0)).unionByName(
+            ranks.select("topic", "id", F.lit(0.0).alias("value"), F.col("value").alias("old"))
+        )
+        ranks = store.save(k, both.groupBy("topic", "id").agg(F.sum("value").alias("value"), F.sum("old").alias("old")))
+        # Later rounds add at most d / (1 - d) times the largest relative change.
+        growth = ranks.agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]
+        settled = growth is None or growth * d / (1 - d) < tol
+    q.unpersist()
+    total = ranks.groupBy("topic").agg(F.sum("value").alias("total"))
+    ranks = ranks.join(total, "topic").select("topic", "id", (F.col("value") / F.col("total")).alias("rank"))
+    # Topics are few beside pages; the result itself has a row for each topic and page.
+    names = topics.agg(F.collect_set("topic").alias("names"))
+    every = topics.select("id").join(names).select(F.explode("names").alias("topic"), "id")
+    return every.join(ranks, ["topic", "id"], "left").select("topic", "id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+
+
 def pagerank_simple(links: DataFrame, iterations: int = 10, d: float = 0.85, store: RoundStore | None = None) -> DataFrame:
     """``id, rank`` of the basic link-list PageRank.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ordino.operators import components as comp
 from ordino.operators import graph as g
 from ordino.operators.iterate import RoundStore
-from ordino.plans.common import output_dir, set_aside
+from ordino.plans.common import materialize, output_dir, set_aside
+from ordino.session import scratch_path
 from ordino.sources.graphs import parse_adjacency as parse_lines
 from ordino.sources.sinks import kv_line, write_lines
 from ordino.sources.tables import read_table
@@ -123,3 +124,10 @@ def adjacency_graph_report(spark: SparkSession, folder: str) -> DataFrame:
             "class_id", "recurrent",
         )
     )
+
+
+def surfer_end_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a walk from an evenly chosen vertex settles in each closed class."""
+    out = scratch_path(spark, "surfer-ends")
+    edges, verts = materialize(merged_edges(spark, folder), f"{out}/edges"), materialize(vertices(spark, folder), f"{out}/vertices")
+    return g.absorption(g.transition_matrix(edges), comp.communicating_classes(edges, verts))
