@@ -364,32 +364,38 @@ def pagerank_converged(
 
 
 def pagerank_by_topic(
-    transitions: DataFrame, topics: DataFrame, d: float = 0.85, tol: float = 1e-5, store: RoundStore | None = None
+    transitions: DataFrame,
+    topics: DataFrame,
+    d: float = 0.85,
+    tol: float = 1e-5,
+    steps: int = 5,
+    store: RoundStore | None = None,
 ) -> DataFrame:
     """``topic, id, rank``: PageRank with jumps only to the vertices of one topic, for every topic.
 
     ``transitions`` are ``src, dst, p``; ``topics`` names the one ``topic`` of each
     ``id``. Rank on vertices without out-edges jumps too. That only scales a
     topic's ranks, so it is left out of the rounds and made up by scaling each
-    topic to a sum of one. Rounds end when no rank can be off by more than the
-    share ``tol`` of itself. A vertex that a topic doesn't reach has rank 0.
+    topic to a sum of one. Ranks are written after every ``steps`` rounds, until
+    none can be off by more than the share ``tol`` of itself. A vertex that a topic doesn't reach has rank 0.
     """
     store = store or RoundStore(transitions.sparkSession, name="topic-pagerank")
     topics = store.save_table("topics", topics.select("topic", "id"))
     sizes = topics.groupBy("topic").agg((1.0 / F.count(F.lit(1))).alias("jump"))
     jumps = store.save_table("jumps", topics.join(sizes, "topic").select("topic", "id", "jump"))
     q = cached_by_src(transitions)
-    ranks, k, settled = jumps.select("topic", "id", F.col("jump").alias("value")), 0, False
+    ranks = start = jumps.select("topic", "id", F.col("jump").alias("value"))
+    k, settled = 0, False
     while not settled:
         k += 1
-        moved = join_out_edges(q, ranks.select("topic", "id", "value")).select(
-            "topic", F.col("dst").alias("id"), (F.col("value") * F.col("p") * d).alias("value")
-        )
-        given = moved.unionByName(jumps.withColumnRenamed("jump", "value"))
-        # The rank before goes along as a row of its own, which saves a join.
-        both = given.withColumn("old", F.lit(0.0)).unionByName(
-            ranks.select("topic", "id", F.lit(0.0).alias("value"), F.col("value").alias("old"))
-        )
+        before, moved = ranks.select("topic", "id", F.lit(0.0).alias("value"), F.col("value").alias("old")), ranks
+        for _ in range(steps):
+            moved = join_out_edges(q, moved.select("topic", "id", "value")).select(
+                "topic", F.col("dst").alias("id"), (F.col("value") * F.col("p") * d).alias("value")
+            )
+            moved = moved.unionByName(start).groupBy("topic", "id").agg(F.sum("value").alias("value"))
+        # The ranks before go along as rows of their own, which saves a join.
+        both = moved.withColumn("old", F.lit(0.0)).unionByName(before)
         ranks = store.save(k, both.groupBy("topic", "id").agg(F.sum("value").alias("value"), F.sum("old").alias("old")))
         # Later rounds add at most d / (1 - d) times the largest relative change.
         growth = ranks.agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]

@@ -426,6 +426,63 @@ def truncate(nodes: dict[int, TreeNode], depth: int) -> dict[int, TreeNode]:
     return out
 
 
+@dataclass
+class Subtree:
+    nodes: dict[int, TreeNode]
+    leaves: int
+    alpha: float
+    train_mse: float
+    test_mse: float | None
+
+
+def prune(nodes: dict[int, TreeNode], leaf_sums: Sequence[tuple]) -> list[Subtree]:
+    """Subtrees that minimise ``train_mse + alpha * leaves`` for some ``alpha >= 0``, largest first.
+
+    ``leaf_sums`` are ``(leaf, is_test, n, sum y, sum y squared)``. The inner nodes
+    whose split saves least per leaf are closed first. The tree's size is bounded
+    by its depth, whatever the number of rows.
+    """
+    error = {False: dict.fromkeys(nodes, 0.0), True: dict.fromkeys(nodes, 0.0)}
+    rows = {False: 0, True: 0}
+    for leaf, is_test, n, y, y2 in leaf_sums:
+        rows[is_test] += n
+        nid = leaf
+        while nid is not None:
+            mean = nodes[nid].value
+            error[is_test][nid] += y2 - 2 * mean * y + n * mean * mean
+            nid = nodes[nid].parent_id
+    if not rows[False]:
+        return []
+    kept = {nid: TreeNode(**vars(nd)) for nid, nd in nodes.items()}
+    result: list[Subtree] = []
+    alpha = 0.0
+    while True:
+        below = {}  # leaves, training error and test error under each node
+        for nid in sorted(kept, reverse=True):
+            nd = kept[nid]
+            if nd.left_id is None:
+                below[nid] = (1, error[False][nid], error[True][nid])
+            else:
+                below[nid] = tuple(a + b for a, b in zip(below[nd.left_id], below[nd.right_id]))
+        price = {
+            nid: max(error[False][nid] - below[nid][1], 0.0) / rows[False] / (below[nid][0] - 1)
+            for nid, nd in kept.items() if nd.left_id is not None
+        }
+        cheapest = min(price.values(), default=math.inf)
+        if cheapest > alpha * (1 + 1e-9) + 1e-15:
+            leaves, train, test = below[1]
+            copy = {nid: TreeNode(**vars(nd)) for nid, nd in kept.items()}
+            result.append(Subtree(copy, leaves, alpha, train / rows[False], test / rows[True] if rows[True] else None))
+            if not price:
+                return result
+            alpha = cheapest
+        for nid in [nid for nid, p in price.items() if p <= alpha * (1 + 1e-9) + 1e-15]:
+            if nid in kept:
+                kept[nid].left_id = kept[nid].right_id = None
+        reachable = path_of(kept, 1)
+        kept = {nid: nd for nid, nd in kept.items() if nid in reachable}
+
+
 def predictions(nodes: dict[int, TreeNode], root: int, features: dict | None = None) -> tuple[Column, Column]:
     """(leaf id, leaf value) expressions for a tree."""
     leaf = route(nodes, root, features)

@@ -32,6 +32,7 @@ from ordino.sources.jsonkv import parse_word_records
 from ordino.sources.sinks import kv_line, write_json_kv, write_kv_text, write_sorted_parts
 from ordino.sources.tables import read_table
 from ordino.sources.text import parse_count_lines as parse_lines
+from ordino.sources.text import read_quoted, write_quoted
 
 # Fixed thresholds of the three ordered count ranges, highest range first.
 COUNT_THRESHOLDS = (20, 10)
@@ -324,3 +325,10 @@ def user_group_reducer(spark: SparkSession, folder: str) -> DataFrame:
         order_by=[desc("cnt")],
     )
 
+
+
+def read_delimited_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Valid records written as comma-separated text and read back with their types."""
+    out = output_dir(spark, "comma-separated", out_dir)
+    write_quoted(valid_records(spark, folder), out)
+    return read_quoted(spark, out, "line_id bigint, cnt bigint, word string")

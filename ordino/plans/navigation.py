@@ -228,5 +228,4 @@ def topic_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     model = materialize(navigation_model(spark, folder), scratch_path(spark, "navigation-model"))
     edges = model.select(F.col("context").alias("src"), F.col("next_state").alias("dst"), "p")
     topics = g.vertex_set(edges).select(key_fields("id", "/", 1, 2).alias("topic"), "id")
-    topics = topics.withColumn("topic", F.when(F.col("id") == "/", F.lit("/")).otherwise(F.col("topic")))
     return g.pagerank_by_topic(edges, topics).select("topic", F.col("id").alias("page"), "rank")

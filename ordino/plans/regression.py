@@ -8,16 +8,23 @@ search, and score, report on and compare trees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordino.operators import trees as t
-from ordino.plans.common import output_dir
+from ordino.plans.common import materialize, output_dir
+from ordino.session import scratch_path
 from ordino.sources.tables import read_table
 
 FEATURES = ("x0", "x1", "x2")
 CATEGORIES = ("segment",)
 LABEL = "y"
+PRUNING_SCHEMA = "leaves int, alpha double, train_mse double, test_mse double, chosen boolean"
 # Coefficients (intercept first) of the linear model whose gradient is reported.
 GRADIENT_THETA = (0.5, 1.0, 0.2, 1.0)
 
@@ -195,6 +202,61 @@ def mean_gradient(spark: SparkSession, folder: str) -> DataFrame:
     return t.mean_gradient(rows, FEATURES, LABEL, GRADIENT_THETA)
 
 
+def _without_nulls(rows: DataFrame) -> DataFrame:
+    """Rows as MLlib takes them: a NULL feature lies above all others, a NULL segment is its own."""
+    tops = rows.agg(*[F.max(f).alias(f) for f in FEATURES]).first()
+    return rows.select(
+        "obs_id",
+        *[F.coalesce(F.col(f), F.lit(float(tops[f] or 0.0) + 1.0)).alias(f) for f in FEATURES],
+        t.category_label("segment").alias("segment"),
+        LABEL,
+    )
+
+
+def _pipeline(regressor) -> Pipeline:
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*FEATURES, "segment_ix"], outputCol="inputs"),
+            regressor,
+        ]
+    )
+
+
+def _is_test() -> Column:
+    return F.pmod(F.col("obs_id"), F.lit(5)) == 0
+
+
+def tree_ensemble_forecast(spark: SparkSession, folder: str, trees: int = 40) -> DataFrame:
+    """Labels of the test rows by boosted trees that saw only the training rows."""
+    rows = materialize(_without_nulls(labelled(spark, folder)), scratch_path(spark, "ensemble-rows"))
+    boosted = GBTRegressor(featuresCol="inputs", labelCol=LABEL, maxDepth=4, maxIter=trees, maxBins=64, stepSize=0.15, seed=1)
+    model = _pipeline(boosted).fit(rows.where(~_is_test()))
+    return model.transform(rows.where(_is_test())).select("obs_id", LABEL, "prediction")
+
+
+def prune_regression_tree(spark: SparkSession, folder: str, max_depth: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Cost-complexity pruning: every subtree that is best at some price of a leaf, and its errors.
+
+    Training and test rows are summed per leaf of the large tree; pruning itself
+    needs only those sums. The node table of the chosen subtree is written.
+    """
+    rows = materialize(labelled(spark, folder), scratch_path(spark, "pruning-rows"))
+    nodes = t.fit_regression_tree(rows.where(~_is_test()), FEATURES, CATEGORIES, LABEL, max_depth=max_depth)
+    y = F.col(LABEL)
+    sums = rows.groupBy(t.route(nodes, 1).alias("leaf"), _is_test().alias("test")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("y"), F.sum(y * y).alias("y2")
+    )
+    subtrees = t.prune(nodes, [(r["leaf"], r["test"], r["n"], r["y"], r["y2"]) for r in sums.collect()])
+    if not subtrees:
+        return spark.createDataFrame([], PRUNING_SCHEMA)
+    chosen = min(subtrees, key=lambda s: (math.inf if s.test_mse is None else s.test_mse, s.leaves))
+    _write_nodes(spark, chosen.nodes, "pruned-tree", out_dir)
+    return spark.createDataFrame(
+        [(s.leaves, s.alpha, s.train_mse, s.test_mse, s is chosen) for s in subtrees], PRUNING_SCHEMA
+    )
+
+
 def tree_cross_check(spark: SparkSession, folder: str, max_depth: int = 5) -> DataFrame:
     """Training error of the greedy depth-five tree beside Spark MLlib's regression tree.
 
@@ -206,31 +268,15 @@ def tree_cross_check(spark: SparkSession, folder: str, max_depth: int = 5) -> Da
     node against MLlib's 32 quantile bins), so their errors are close but not
     equal.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
-
     rows = labelled(spark, folder)
     ours = t.fit_regression_tree(rows, FEATURES, CATEGORIES, LABEL, max_depth=max_depth)
     leaf, pred = t.predictions(ours, 1)
     ours_row = rows.agg(t.mean_squared_error(rows, pred, LABEL).alias("mse")).first()
 
-    tops = rows.agg(*[F.max(f).alias(f) for f in FEATURES]).first()
-    filled = rows.select(
-        *[F.coalesce(F.col(f), F.lit(float(tops[f] or 0.0) + 1.0)).alias(f) for f in FEATURES],
-        t.category_label("segment").alias("segment"),
-        LABEL,
-    )
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
-            VectorAssembler(inputCols=[*FEATURES, "segment_ix"], outputCol="features"),
-            DecisionTreeRegressor(
-                featuresCol="features", labelCol=LABEL, maxDepth=max_depth, minInstancesPerNode=1, maxBins=32
-            ),
-        ]
-    )
-    model = pipeline.fit(filled)
+    filled = _without_nulls(rows)
+    model = _pipeline(
+        DecisionTreeRegressor(featuresCol="inputs", labelCol=LABEL, maxDepth=max_depth, minInstancesPerNode=1, maxBins=32)
+    ).fit(filled)
     scored = model.transform(filled)
     theirs = scored.agg(F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("mse")).first()
     tree = model.stages[-1]

@@ -90,6 +90,26 @@ def read_kv_text(spark: SparkSession, path: str, sep: str = "\t", key_fields: in
     return split_key_value(read_lines(spark, path), "value", sep, key_fields, strict).select("key", "value")
 
 
+# Every field is quoted and a quote inside one is doubled; all else stands as it is.
+QUOTED_FIELDS = {"quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "\u0000", "emptyValue": ""}
+
+
+def write_quoted(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write rows as separated text with quoted fields, for :func:`read_quoted`."""
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**QUOTED_FIELDS, **blanks, sep=sep, quoteAll=True).csv(path)
+
+
+def read_quoted(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Quoted fields typed by ``schema``, exactly as written.
+
+    A record with too few or too many fields, or with a field that doesn't fit its
+    type, fails the read. Columns are never pruned, since that would hide such records.
+    """
+    options = {**QUOTED_FIELDS, "sep": sep, "mode": "FAILFAST", "columnPruning": False}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Separated fields typed by ``schema``; blanks around fields are trimmed.
 
