@@ -27,8 +27,8 @@ COUNTS = [
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: Least chance of a rule's junk vote on its own kind of junk, and the greatest on clean text.
-OWN_VOTE, FALSE_VOTE = 0.9, 0.005
+#: Where the fit starts: chance of a rule's junk vote on its own kind of junk, on other junk and on clean text.
+OWN_VOTE, OTHER_VOTE, FALSE_VOTE = 0.9, 0.3, 0.01
 
 
 def covered_by_repeats(ids: np.ndarray, n_ids: int, width: int = WINDOW) -> int:
@@ -100,11 +100,13 @@ def rule_votes(counts: str) -> dict[str, Column]:
     long_enough = c["n_words"] >= 50
     return {
         "symbols": _vote(c["n_symbols"] / words, 0.02, 0.1),
+        "mostly_symbols": _vote(c["n_symbols"] / words, 0.2, 0.3),
         "shouting": _vote(c["n_shouted_words"] / words, 0.15, 0.5),
         "exclaiming": _vote(c["n_exclaimed_words"] / words, 0.05, 0.3),
         "repeated_lines": _vote(c["n_dup_lines"] / lines, 0.1, 0.5),
         "repeated_phrases": _vote(c["n_repeat_words"] / words, 0.1, 0.3),
         "stuttering": _vote(c["n_repeated_neighbours"] / words, 0.05, 0.2),
+        "mostly_stuttering": _vote(c["n_repeated_neighbours"] / words, 0.2, 0.3),
         "word_length": F.when(c["n_words"] == 0, 0).otherwise(_vote(F.abs(c["word_chars"] / words - 6.5), 3.5, 8.5)),
         "unpunctuated": F.when(long_enough, _vote(1 - c["n_closed_words"] / words, 0.97, 0.999)).otherwise(0),
     }
@@ -114,16 +116,20 @@ def fit_votes(votes: np.ndarray, weight: np.ndarray, rounds: int = 200) -> np.nd
     """Posterior probability of "clean" for each vote pattern.
 
     Junk comes in kinds that share no symptoms, so besides the clean class there is
-    one class of junk for each rule, in which that rule votes "junk" with a chance
-    of OWN_VOTE at least; on clean text no rule does so above FALSE_VOTE. Given the
-    class, votes are taken as independent, and a rule that abstains says nothing.
+    one class of junk for each rule. All chances of a junk vote are estimated, those
+    on clean text too. One odd trait alone could be a rare kind of junk as well as a
+    clean text; what decides is how often junk as a whole shows further symptoms, so
+    no class of junk has less than that average for the other rules. Given the class,
+    votes are taken as independent, and a rule that abstains says nothing.
     """
     n_rules = votes.shape[1]
     kinds = np.arange(n_rules)
+    others = ~np.eye(n_rules, dtype=bool)
     junk, good = (votes < 0).astype(float), (votes > 0).astype(float)  # pattern x rule
-    chance = np.full((n_rules + 1, n_rules), 0.1)  # of a junk vote; the last class is clean
-    chance[kinds, kinds] = OWN_VOTE
-    chance[-1] = FALSE_VOTE
+    start = np.full((n_rules + 1, n_rules), OTHER_VOTE)  # chance of a junk vote; the last class is clean
+    start[kinds, kinds] = OWN_VOTE
+    start[-1] = FALSE_VOTE
+    chance = start
     prior = np.array([0.2 / n_rules] * n_rules + [0.8])
     clean = np.ones(len(votes))
     for _ in range(rounds):
@@ -135,9 +141,10 @@ def fit_votes(votes: np.ndarray, weight: np.ndarray, rounds: int = 200) -> np.nd
         clean = share[:, -1]
         mass = weight[:, None] * share
         prior = (mass.sum(axis=0) + 1) / (weight.sum() + n_rules + 1)
-        chance = (mass.T @ junk + 0.1) / (mass.T @ (junk + good) + 0.2)
-        chance[kinds, kinds] = np.maximum(chance[kinds, kinds], OWN_VOTE)
-        chance[-1] = np.minimum(chance[-1], FALSE_VOTE)
+        found, seen = mass.T @ junk + start, mass.T @ (junk + good) + 1
+        chance = found / seen
+        average = found[:-1][others].sum() / seen[:-1][others].sum()
+        chance[:-1][others] = np.maximum(chance[:-1][others], average)
     return clean
 
 
