@@ -8,17 +8,20 @@ document. The same argument holds for each half, quarter and so on of an item, s
 a hit is checked on growing parts around the piece, by Myers' bit-parallel edit
 distance, and most false hits end at the first.
 
-Items of under MIN_ITEM characters occur by chance and aren't searched. The benchmark
-is sent to the tasks in blocks of at most BLOCK_BYTES, with one pass over the
+Items of under MIN_ITEM characters would match by chance if edits were allowed. Their
+words must stand in the document unchanged, in order and whole. An item without an id
+is known by a negative hash of its text. The benchmark is sent to the tasks in blocks of at most BLOCK_BYTES, with one pass over the
 documents for each. Null or empty documents and items match nothing.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,11 @@ def normalize(text: str | None) -> str:
     return b" ".join((text or "").lower().encode().translate(PLAIN).split()).decode("latin-1")
 
 
+def spaced_words(text: str | None) -> str:
+    """The words of ``text`` with a space before and after each, or only a space."""
+    return " ".join(["", *re.findall(r"[^\W_]+", (text or "").lower()), ""])
+
+
 class Part:
     """A part of an item, with the most edits at which it is still worth looking on."""
 
@@ -66,14 +74,19 @@ class Part:
 
 
 class Search:
-    """All items of one block."""
+    """All items of one block: normalized texts, or spaced words where an item is short."""
 
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
+        self.short = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int, list[Part]]]] = {}
+        whole: dict[str, list[int]] = {}
         for item_id, text in items:
+            if text.startswith(" "):
+                whole.setdefault(text, []).append(item_id)
+                continue
             n = len(text) // EDIT_EVERY + 1
             cuts = [i * len(text) // n for i in range(n + 1)]
 
@@ -90,10 +103,16 @@ class Search:
             self.automaton.add_word(piece, (len(piece), found))
         if pieces:
             self.automaton.make_automaton()
+        for words, ids in whole.items():
+            self.short.add_word(words, ids)
+        if whole:
+            self.short.make_automaton()
 
     def find(self, text: str | None) -> dict[int, int]:
         """Least edit distance of each item that ``text`` contains."""
         plain, best = normalize(text), {}
+        if text and len(self.short):
+            best = {item_id: 0 for _, ids in self.short.iter(spaced_words(text)) for item_id in ids}
         if not plain or not len(self.automaton):
             return best
         for end, (size, found) in self.automaton.iter(plain):
@@ -120,7 +139,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         plain = normalize(text)
-        if item_id is not None and len(plain) >= MIN_ITEM:
+        if len(plain) < MIN_ITEM:
+            plain = spaced_words(text)
+        if plain.strip():
+            if item_id is None:
+                item_id = -1 - (xxhash.xxh64(plain.encode()).intdigest() >> 1)
             if block and size + len(plain) > BLOCK_BYTES:
                 yield block
                 block, size = [], 0
