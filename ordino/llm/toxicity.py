@@ -3,9 +3,11 @@
 From a sample of at most LABELLED labelled documents, Spark counts in how many toxic and
 clean texts each word occurs. Words and word stems that are far more frequent in
 toxic ones form the lexicon, a trie of at most LEXICON terms. All words of all texts are
-run through the product of that trie with a Levenshtein automaton for one edit
-(after the first letter), built state by state as words need it and shared by all
-terms: most words leave it after a few letters.
+run through the product of that trie with a Levenshtein automaton for one edit, built
+state by state as words need it and shared by all terms: most words leave it after a
+few letters. Words that are one edit from a term but usual in clean texts are no hits.
+What is joined by other characters than letters and digits is read as one word first
+and, if that is no hit, part by part.
 
 A hit counts by its context. Inside quotation marks opened within CONTEXT words it is
 likely reported speech; next to other hits it is likely abuse. A logistic regression,
@@ -15,7 +17,9 @@ has no hits and gets the score of a text without any.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 from math import log1p
 
 import numpy as np
@@ -31,25 +35,27 @@ CONTEXT = 10
 #: A term is in at least so many toxic texts, and so many times as frequent there as in clean ones.
 MIN_TEXTS, MIN_LIFT = 4, 15
 STEM_LETTERS = range(4, 9)
-FUZZY_LETTERS = 5
+FUZZY_LETTERS = 4
 CACHED_WORDS = 300_000
 
 EDGE = ".,;:!?\"'()[]{}<>*#$%&|/\\-_~`“”„‚‘’«»…¿¡"
+JOINTS = re.compile(r"[\W_]+")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 FEATURES = ["words", "stems", "misspelled", "quoted", "clustered", "density"]
 
 
 class Lexicon:
-    """Finds words within one edit of a term and words that begin with a stem."""
+    """Finds words within one edit of a term, but for ``usual`` ones, and words that begin with a stem."""
 
-    def __init__(self, words: list[str], stems: list[str]):
+    def __init__(self, words: list[str], stems: list[str], usual: list[str] = ()):
+        self.usual = set(usual)
         self.next: list[dict[str, int]] = [{}]
         self.words = {self._add(w): len(w) >= FUZZY_LETTERS for w in words}
         self.stems = {self._add(s) for s in stems}
         self.states: list[frozenset[tuple[int, int]]] = [frozenset(), frozenset({(0, 0)})]
         self.number = {s: i for i, s in enumerate(self.states)}
         self.moves: dict[tuple[int, str], int] = {}
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[tuple[str, str], ...]] = {}
 
     def _add(self, term: str) -> int:
         node = 0
@@ -65,7 +71,7 @@ class Lexicon:
         for node, edits in self.states[state]:
             if c in self.next[node]:
                 reached[self.next[node][c]] = min(edits, reached.get(self.next[node][c], 1))
-            if edits == 0 and node:  # one letter too many, wrong, or missing
+            if edits == 0:  # one letter too many, wrong, or missing
                 reached.setdefault(node, 1)
                 for child in self.next[node].values():
                     reached.setdefault(child, 1)
@@ -79,13 +85,27 @@ class Lexicon:
 
     def kind(self, token: str) -> str:
         """"words", "stems", "misspelled", or "" for a token of no interest."""
+        word = token.strip(EDGE)
+        found = self._classify(word)
+        return "" if found == "misspelled" and word in self.usual else found
+
+    def hits(self, token: str) -> tuple[tuple[str, str], ...]:
+        """(word, kind) of the token, or of each of its parts of interest."""
         found = self.known.get(token)
         if found is None:
-            found = self._classify(token.strip(EDGE))
+            word = token.strip(EDGE)
+            if whole := self.kind(word):
+                found = ((word, whole),)
+            else:
+                found = tuple((part, kind) for part in JOINTS.split(word) if part != word and (kind := self.kind(part)))
             if len(self.known) < CACHED_WORDS:
                 self.known[token] = found
         return found
 
+    def misspelled(self, text: str | None) -> list[str]:
+        """The distinct words of ``text`` that are one edit from a term."""
+        return sorted({word for token in set((text or "").lower().split()) for word, kind in self.hits(token) if kind == "misspelled"})
+
     def _classify(self, word: str) -> str:
         state, stem = 1, ""
         for c in word:
@@ -100,20 +120,21 @@ class Lexicon:
         if state == 1:
             return ""
         ends = [edits for node, edits in self.states[state] if node in self.words and (not edits or self.words[node])]
+        if not ends and any(self.words.get(n) for node, edits in self.states[state] if not edits for n in self.next[node].values()):
+            ends = [1]  # the last letter is missing
         return stem if not ends or stem and min(ends) else "misspelled" if min(ends) else "words"
 
     def features(self, text: str | None) -> list[float]:
         """The counts in ``FEATURES`` for one whole text."""
         tokens = (text or "").lower().split()
-        if not any(map(self.kind, set(tokens))):
+        if not any(map(self.hits, set(tokens))):
             return [0.0] * len(FEATURES)
         counts = dict.fromkeys(FEATURES, 0)
         opened, last = -CONTEXT - 1, -CONTEXT - 1
         for i, token in enumerate(tokens):
             if token[0] in OPENING:
                 opened = i
-            kind = self.kind(token)
-            if kind:
+            for _, kind in self.hits(token):
                 counts["quoted" if i - opened <= CONTEXT else kind] += 1
                 counts["clustered"] += i - last <= CONTEXT and i - opened > CONTEXT
                 last = i
@@ -161,10 +182,28 @@ def learn_lexicon(labelled: DataFrame) -> tuple[list[str], list[str]]:
     return [w for w, _ in typical(words, MIN_TEXTS)], shortest
 
 
+def usual_variants(labelled: DataFrame, terms: tuple[list[str], list[str]]) -> list[str]:
+    """Words one edit from a term that occur in clean texts and aren't typical of toxic ones."""
+    texts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if not any(terms):
+        return []
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lexicon = Lexicon(*terms)
+        for text in batches:
+            yield pa.array([lexicon.misspelled(x.as_py()) for x in text], pa.list_(pa.string()))
+
+    variants = labelled.select("toxic", F.arrow_udf(read, "array<string>")(F.col("text").cast("string")).alias("found"))
+    counts = variants.select("toxic", F.explode("found").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    lift = (F.col("toxic") / texts[1]) / ((F.col("clean") + 0.5) / texts[0])
+    return [r.word for r in counts.where((F.col("clean") > 0) & (lift < MIN_LIFT)).collect()]
+
+
 _lexicons: dict[str, Lexicon] = {}
 
 
-def toxicity_features(docs: DataFrame, terms: tuple[list[str], list[str]]) -> DataFrame:
+def toxicity_features(docs: DataFrame, terms: tuple[list[str], ...]) -> DataFrame:
     """``docs`` with an array ``features`` of their texts."""
     key = uuid.uuid4().hex
 
@@ -184,6 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED)
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
     sample = save(docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     terms = learn_lexicon(sample)
+    terms = (*terms, usual_variants(sample, terms))
     rows = toxicity_features(sample, terms).select("features", "toxic").collect()
     x, y = np.array([r[0] for r in rows], float).reshape(-1, len(FEATURES)), np.array([r[1] for r in rows], float)
     *weights, constant = fit_logistic(x, y).tolist() if len(rows) else [0.0] * (len(FEATURES) + 1)
