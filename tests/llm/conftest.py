@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import cloudpickle
 
 DOCS = "doc_id long, text string"
 
@@ -28,3 +29,19 @@ def odd_docs(spark, prose):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], DOCS)
+
+
+@pytest.fixture
+def changed_in_tasks(monkeypatch):
+    """Set constants of a module for Spark's tasks too, which otherwise import it anew."""
+    modules = []
+
+    def change(module, **values):
+        for name, value in values.items():
+            monkeypatch.setattr(module, name, value)
+        cloudpickle.register_pickle_by_value(module)
+        modules.append(module)
+
+    yield change
+    for module in modules:
+        cloudpickle.unregister_pickle_by_value(module)
