@@ -5,10 +5,10 @@ A page is cut into blocks of text. Elements whose kind never holds the article
 are left out, and so is everything outside the article where a page marks one.
 
 What no name gives away is found by counting: a hash is taken of each block
-element's content, and for each host the number of pages with different
-articles that contain it. A subtree found on more than half of a host's pages, and
-on MIN_PAGES at least, belongs to the site's template and is deleted wherever it
-stands. Pages with the same article count once, so copies of an article never
+element's content, and for each host, and each section of it (the first part of the
+path), the number of pages with different articles that contain it. A subtree found on
+more than half of these pages, and on MIN_PAGES at least, belongs to the template of the
+site or section and is deleted from all its pages. Pages with the same article count once, so copies of an article never
 turn it into a template.
 
 Null or empty html, and html without text, gives an empty text.
@@ -43,14 +43,18 @@ CLOSES = {
     "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"},
 }
 NOT_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
-#: Words in a class or id that mark what surrounds an article.
-NOT_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|sidebar|side|widget|footer|foot|masthead|cookies?|"
-    r"consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|replies|disqus|"
-    r"pagination|pager|skip|toolbar|hidden)(?:$|[\s_-])", re.I)
-
-PART = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: Words of a class or id that mark what surrounds an article, and words that only place or size it.
+NOT_ARTICLE_WORD = (
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|sidebar|side|widget|footer|foot|masthead|cookies?|consent|notice|gdpr|"
+    r"popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|replies|disqus|pagination|pager|skip|toolbar|hidden)")
+PLACE_WORD = (r"(?:site|page|main|global|primary|secondary|top|bottom|left|right|inner|outer|box|bar|block|area|section|container|wrapper|wrap|"
+              r"list|items?|links?|buttons?|posts?|form|\d+)")
+#: A whole class or id made of such words alone: "cookie-notice" and "site-footer", not "has-sidebar" or "social-science".
+NOT_ARTICLE_NAME = re.compile(rf"(?:^|\s)(?:{PLACE_WORD}[_-]+)*{NOT_ARTICLE_WORD}(?:[_-]+(?:{NOT_ARTICLE_WORD}|{PLACE_WORD}))*(?=\s|$)", re.I)
+
+#: Comments, tags and declarations. The attributes are read once: no way back, however many quotation marks stay open.
+PART = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^>\"']|[\"'])*+)>|<[!?][^>]*>", re.S)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*$")
 SPACES = re.compile(r"\s+")
 
@@ -59,9 +63,9 @@ def beside_article(tag: str, attributes: str) -> bool:
     """Whether an element holds something other than article text."""
     if tag in NOT_ARTICLE:
         return True
-    for name, value in ATTRIBUTE.findall(attributes) if "=" in attributes or "hidden" in attributes else ():
+    for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "role" and value.lower() in NOT_ARTICLE_ROLES or name in ("class", "id") and NOT_ARTICLE_NAMES.search(value):
+        if name == "role" and value.lower() in NOT_ARTICLE_ROLES or name in ("class", "id") and NOT_ARTICLE_NAME.search(value):
             return True
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
             return True
@@ -69,11 +73,36 @@ def beside_article(tag: str, attributes: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "skip", "article", "hash", "blocks", "inline")
+    __slots__ = ("tag", "beside", "article", "inline", "skip", "hash", "chars")
 
-    def __init__(self, tag: str, skip: bool, article: bool):
-        self.tag, self.skip, self.article, self.inline = tag, skip, article, tag in INLINE
-        self.hash, self.blocks = xxhash.xxh64(tag), []
+    def __init__(self, tag: str, beside: bool, article: bool, skip: bool = False):
+        self.tag, self.beside, self.article, self.skip, self.inline = tag, beside, article, skip, tag in INLINE
+        self.hash, self.chars = None, 0
+
+
+_Block = tuple[str, list[_Element]]
+
+
+def _main_blocks(blocks: list[_Block]) -> list[_Block]:
+    """The article's blocks. Names can mislead, so an element that they mark stays if it holds an
+    article with more text than the rest of the page, or if nothing else has text and it holds most."""
+
+    def kept(misnamed: set[_Element]) -> list[_Block]:
+        allowed = [b for b in blocks if not any(e.beside and e not in misnamed for e in b[1])]
+        return [b for b in allowed if any(e.article for e in b[1])] or allowed
+
+    found = kept(set())
+    if any(e.article for _, inside in found[:1] for e in inside):
+        return found
+    around = {e for _, inside in blocks for i, e in enumerate(inside) if e.beside and any(x.article for x in inside[i:])}
+    if around:
+        with_articles = kept(around)
+        if sum(len(t) for t, _ in with_articles) > sum(len(t) for t, _ in found):
+            return with_articles
+    if not found:
+        total = sum(len(t) for t, _ in blocks)
+        found = kept({e for _, inside in blocks for e in inside if 2 * e.chars > total})
+    return found
 
 
 def read_blocks(html: str | None) -> list[tuple[str, list[int]]]:
@@ -81,10 +110,9 @@ def read_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     without what stands beside the article."""
     if not html:
         return []
-    blocks: list[tuple[str, list[int], bool]] = []
+    blocks: list[_Block] = []
     words: list[str] = []
     stack = [_Element("", False, False)]
-    articles = 0
 
     def end_block() -> None:
         text = SPACES.sub(" ", "".join(words)).strip()
@@ -92,15 +120,8 @@ def read_blocks(html: str | None) -> list[tuple[str, list[int]]]:
         if text:
             inside = [e for e in stack if not e.inline]
             for element in inside:
-                element.hash.update(b"\0" + text.encode("utf-8", "replace"))
-                element.blocks.append(len(blocks))
-            blocks.append((text, [], any(e.article for e in inside)))
-
-    def close(element: _Element) -> None:
-        if not element.inline and element.tag:
-            digest = element.hash.intdigest() - (1 << 63)
-            for block in element.blocks:
-                blocks[block][1].append(digest)
+                element.chars += len(text)
+            blocks.append((text, inside))
 
     at = 0
     while at < len(html):
@@ -126,30 +147,30 @@ def read_blocks(html: str | None) -> list[tuple[str, list[int]]]:
         if tag not in INLINE:
             end_block()
             while stack[-1].inline:  # an inline element left open ends with its block
-                close(stack.pop())
+                stack.pop()
         if ending:
             if any(e.tag == tag for e in stack[1:]):
-                while stack[-1].tag != tag:
-                    close(stack.pop())
-                close(stack.pop())
+                while stack.pop().tag != tag:
+                    pass
             continue
         ends = CLOSES.get(tag, ())
         if tag not in INLINE and stack[-1].tag == "p":
-            close(stack.pop())
+            stack.pop()
         while stack[-1].tag in ends:
-            close(stack.pop())
-        parent = stack[-1]
+            stack.pop()
         is_article = tag in ("article", "main")
         header = tag == "header" and not any(e.article for e in stack)
-        skip = parent.skip or header or not is_article and tag != "body" and tag != "html" and beside_article(tag, attributes)
-        articles += is_article and not skip
+        beside = header or not is_article and tag != "body" and tag != "html" and beside_article(tag, attributes)
         if attributes.rstrip().endswith("/") and tag not in INLINE and tag not in ("p", "div"):
             continue
-        stack.append(_Element(tag, skip, is_article))
+        stack.append(_Element(tag, beside, is_article, skip=tag in INLINE and (beside or stack[-1].skip)))
     end_block()
-    while stack:
-        close(stack.pop())
-    return [(text, hashes) for text, hashes, inside in blocks if inside or not articles]
+    kept = _main_blocks(blocks)
+    for text, inside in kept:
+        for element in inside:
+            element.hash = element.hash or xxhash.xxh64(element.tag)
+            element.hash.update(b"\0" + text.encode("utf-8", "replace"))
+    return [(text, [e.hash.intdigest() - (1 << 63) for e in inside if e.tag]) for text, inside in kept]
 
 
 _PAGE = pa.struct([("article", pa.int64()), ("blocks", pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))])))])
@@ -165,25 +186,34 @@ def _pages(html: pa.Array) -> pa.Array:
     return pa.array(rows, _PAGE)
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(site, subtrees): hashes of each host's template. As each is on more than half of the
-    host's pages, a host has at most twice as many as one page has elements."""
+def site_templates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hashes of the template of each host (``site``, ``template``) and of each of its sections
+    (``site``, ``section``, ``section_template``). As each is on more than half of the pages
+    counted, a list holds at most twice as many as one page has elements."""
     subtrees = F.array_distinct(F.flatten(F.col("page.blocks.subtrees")))
-    each = pages.select("site", "page.article", F.explode(subtrees).alias("subtree")).distinct()
-    found = each.groupBy("site", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-    articles = pages.select("site", "page.article").distinct().groupBy("site").agg(F.count("*").alias("articles"))
-    return (found.join(articles, "site").where(F.col("n") > TEMPLATE_SHARE * F.col("articles"))
-            .groupBy("site").agg(F.collect_list("subtree").alias("template")))
+    each = pages.select("site", "section", "page.article", F.explode(subtrees).alias("subtree")).distinct()
+    found = save(each.groupBy("site", "section", "subtree").agg(F.count("*").alias("n")), "subtree-counts")
+    articles = save(pages.select("site", "section", "page.article").distinct().groupBy("site", "section").agg(F.count("*").alias("articles")), "article-counts")
+
+    def template(keys: list[str], name: str) -> DataFrame:
+        common = found.groupBy(*keys, "subtree").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_PAGES)
+        totals = articles.groupBy(*keys).agg(F.sum("articles").alias("articles"))
+        return common.join(totals, keys).where(F.col("n") > TEMPLATE_SHARE * F.col("articles")).groupBy(*keys).agg(F.collect_list("subtree").alias(name))
+
+    return template(["site"], "template"), template(["site", "section"], "section_template")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for pages with ``page_id``, ``url`` and ``html``."""
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    address = F.coalesce("url", F.lit(""))
+    host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    section = F.regexp_extract(address, r"^[^/?#]*//[^/?#]*/([^/?#]+)/", 1)
     parse = F.arrow_udf(_pages, PAGE)
-    read = save(pages.select("page_id", "url", host.alias("site"), parse(F.col("html").cast("string")).alias("page")), "page-blocks")
-    templates = save(site_templates(read), "site-templates")  # small and of known size before the join is planned
-    kept = F.filter("page.blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["subtrees"], F.col("template")))
-    return read.join(templates, "site", "left").select(
+    read = save(pages.select("page_id", "url", host.alias("site"), section.alias("section"), parse(F.col("html").cast("string")).alias("page")), "page-blocks")
+    of_site, of_section = (save(t, "site-templates") for t in site_templates(read))  # small and of known size before the join is planned
+    template = F.concat(*(F.coalesce(c, F.array().cast("array<long>")) for c in ("template", "section_template")))
+    kept = F.filter("page.blocks", lambda b: ~F.arrays_overlap(b["subtrees"], template))
+    return read.join(of_site, "site", "left").join(of_section, ["site", "section"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
 
 

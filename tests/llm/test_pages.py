@@ -34,3 +34,34 @@ def test_templates_are_found_by_host(spark):
     assert text[100] == "Our site welcomes you\nA copied article\nOwn words 0"
     assert text[200].startswith("Our site") and text[201] == ""
     assert extract_text(spark.createDataFrame([], PAGE)).count() == 0
+
+
+def test_names_that_mislead():
+    assert _text('<p style="overflow:hidden">x</p>') == _text('<p data-id="menu">x</p>') == _text('<div class="social-science"><p>x</p></div>') == "x"
+    assert _text('<div class="content has-sidebar"><article>x</article></div><div class="sidebar-left">y</div>') == "x"
+    assert _text("<form><nav>menu</nav><p>A page within one form</p></form>") == "A page within one form"
+    assert _text("<form><article>A long article</article><nav>menu</nav></form><p>short</p>") == "A long article"
+    assert _text("<aside><article>Teaser</article></aside><p>The story itself</p>") == "The story itself"
+
+
+def test_page_cut_off_within_a_tag():
+    assert _text("<p>text</p><div " + '"' * 10_001) == "text"
+    assert _text("<p>text</p><div " + "a='" * 10_001) == "text"
+
+
+def test_templates_equal_plain_counting(spark):
+    rows = []
+    for i in range(120):
+        section = "news" if i % 3 else "help"
+        parts = ["Welcome", f"Only {section}" if i % 5 else "rest", f"Shared {i % 4}", f"Own words {i % 110}"]
+        rows.append((i, f"https://a.example/{section}/{i}", "".join(f"<div><p>{p}</p></div>" for p in parts)))
+    pages = {i: (url.split("/")[3], [t for t, _ in read_blocks(html)]) for i, url, html in rows}
+    articles = {(section, *texts) for section, texts in pages.values()}
+
+    def is_template(text, section):
+        scopes = [articles, [a for a in articles if a[0] == section]]
+        return any(n >= 10 and n > len(scope) / 2 for scope in scopes for n in [sum(text in a[1:] for a in scope)])
+
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {i: "\n".join(t for t in texts if not is_template(t, section)) for i, (section, texts) in pages.items()}
+    assert "Only" not in "".join(found.values()) and "Shared 1" in "".join(found.values())
