@@ -18,6 +18,7 @@ from ordino.functions.hashing import string_hash31
 from ordino.functions.pages import normalize_page
 from ordino.functions.text import key_fields
 from ordino.operators import graph as g
+from ordino.operators.factors import recommend
 from ordino.operators.markov import numbered_events, transition_model, transitions
 from ordino.operators.keys import desc
 from ordino.operators.ordering import partial_sort
@@ -229,3 +230,9 @@ def topic_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     edges = model.select(F.col("context").alias("src"), F.col("next_state").alias("dst"), "p")
     topics = g.vertex_set(edges).select(key_fields("id", "/", 1, 2).alias("topic"), "id")
     return g.pagerank_by_topic(edges, topics).select("topic", F.col("id").alias("page"), "rank")
+
+
+def recommend_pages(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """For every user the pages not viewed yet that a factor model of users and pages puts first."""
+    views = page_views(spark, folder).select("user_id", "page", (F.col("ts") >= F.lit(TEST_START)).alias("later"))
+    return recommend(views, "user_id", "page", "later", top)
