@@ -19,9 +19,11 @@ from ordino.functions.pages import normalize_page
 from ordino.functions.text import key_fields
 from ordino.operators import graph as g
 from ordino.operators.factors import recommend
+from ordino.operators.labels import spread_labels
 from ordino.operators.markov import numbered_events, transition_model, transitions
 from ordino.operators.keys import desc
 from ordino.operators.ordering import partial_sort
+from ordino.operators.principal import principal_components
 from ordino.plans.common import materialize, output_dir
 from ordino.session import scratch_path
 from ordino.sources.sinks import kv_line, write_sorted_parts
@@ -236,3 +238,19 @@ def recommend_pages(spark: SparkSession, folder: str, top: int = 10) -> DataFram
     """For every user the pages not viewed yet that a factor model of users and pages puts first."""
     views = page_views(spark, folder).select("user_id", "page", (F.col("ts") >= F.lit(TEST_START)).alias("later"))
     return recommend(views, "user_id", "page", "later", top)
+
+
+def page_components(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` main patterns in which pages the same people read."""
+    read = page_views(spark, folder).select(F.col("user_id").alias("row"), F.col("page").alias("col"), F.lit(1.0).alias("value")).distinct()
+    return principal_components(read, k).withColumnRenamed("col", "page")
+
+
+def infer_page_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Sections of every fifth page, guessed from the pages viewed before and after it."""
+    moves = view_pairs(spark, folder).groupBy("context", "next_state").agg(F.count(F.lit(1)).alias("weight"))
+    links = moves.select(F.col("context").alias("src"), F.col("next_state").alias("dst"), "weight")
+    pages = g.vertex_set(links).select("id", key_fields("id", "/", 1, 2).alias("section"), (string_hash31("id") % 5 == 0).alias("hidden"))
+    pages = materialize(pages, scratch_path(spark, "page-sections"))
+    guesses = spread_labels(links, pages.select("id", F.when(~F.col("hidden"), F.col("section")).alias("label")))
+    return pages.where("hidden").join(guesses, "id").select(F.col("id").alias("page"), "section", F.col("label").alias("guess"), "share")
