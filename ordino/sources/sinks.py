@@ -78,7 +78,7 @@ def write_sorted_parts(
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
     """Lines of part files with ``part``, the number in each file's name."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.regexp_extract(F.col("_metadata.file_name"), "part-([0-9]+)", 1).cast("int").alias("part"),
         F.col("value"),
     )

@@ -17,8 +17,8 @@ ASCII_WHOLE_NUMBER = "\\A[0-9]+\\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path``: column ``value``, tabs kept."""
-    return spark.read.text(path)
+    """One row per line of the text files at ``path``: column ``value``, tabs and carriage returns kept."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def separator_count(col: Column | str, sep: str = "\t") -> Column:

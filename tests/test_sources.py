@@ -17,6 +17,12 @@ def test_kv_text_round_trip(spark, tmp_path):
     assert back == {("a", "1"), ("b c", "x\ty"), ("", "e")}
 
 
+def test_carriage_returns_survive_a_round_trip(spark, tmp_path):
+    rows = [("a", "one\rtwo"), ("b\r", "three\r")]
+    write_kv_text(spark.createDataFrame(rows, "key string, value string"), str(tmp_path / "kv"), "key", "value")
+    assert sorted(tuple(r) for r in read_kv_text(spark, str(tmp_path / "kv")).collect()) == rows
+
+
 def test_json_kv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("wörd", 3, 2), ('q"t', 1, 1)], "word string, total long, lines long")
     write_json_kv(df, str(tmp_path / "js"), F.col("word"), F.struct(F.col("total"), F.col("lines")))
