@@ -75,13 +75,12 @@ class Items(dict):
     def __missing__(self, term: bytes) -> bytes | None:
         if self.high is None:
             item = term if self._kept(term) else None
-        elif len(term) <= self.low or (self.low and not self._kept(term[: self.low] + OPEN)):
+        elif not self._kept(term[: self.low] + OPEN):
             item = None
         else:
             item = term if len(term) <= self.high else term[: self.high] + OPEN
-        if len(self) > HELD_ITEMS:
-            self.clear()
-        self[term] = item
+        if len(self) < HELD_ITEMS:  # frequent terms come early
+            self[term] = item
         return item
 
 
@@ -92,11 +91,10 @@ def _count_items(batches: Iterator[pa.RecordBatch], bitmap, low: int, high: int
     counts: dict[tuple[str, str], Counter] = {}
 
     def flush() -> pa.RecordBatch:
-        sizes = [len(c) for c in counts.values()]
-        columns = [np.repeat(np.array([key[i] for key in counts], object), sizes) for i in (0, 1)]
-        batch = pa.RecordBatch.from_arrays([
-            *(pa.array(c, pa.string()) for c in columns), pa.array([i for c in counts.values() for i in c], pa.binary()),
-            pa.array([n for c in counts.values() for n in c.values()], pa.int64())], schema=_COUNTS)
+        group = pa.array(np.repeat(np.arange(len(counts)), [len(c) for c in counts.values()]))
+        langs, sources = (pa.array([key[i] for key in counts], pa.string()).take(group) for i in (0, 1))
+        items, n = (pa.array([v for c in counts.values() for v in part(c)], kind) for part, kind in ((Counter.keys, pa.binary()), (Counter.values, pa.int64())))
+        batch = pa.RecordBatch.from_arrays([langs, sources, items, n], schema=_COUNTS)
         counts.clear()
         return batch
 
@@ -111,7 +109,12 @@ def _count_items(batches: Iterator[pa.RecordBatch], bitmap, low: int, high: int
             found = counts.get(key)
             if found is None:
                 found = counts[key] = Counter()
-            found.update(map(item_of.__getitem__, terms) if high is None else set(map(item_of.__getitem__, set(terms))))
+            if high is None:
+                found.update(map(item_of.__getitem__, terms))
+            elif not low:
+                found.update({t if len(t) <= high else t[:high] + OPEN for t in set(terms)})
+            else:
+                found.update(set(map(item_of.__getitem__, [t for t in set(terms) if len(t) > low])))
             found.pop(None, None)
             if sum(map(len, counts.values())) > HELD_ITEMS:
                 yield flush()
