@@ -1,17 +1,19 @@
 """Documents that contain benchmark items, exactly or with small edits.
 
-Texts are compared without case, punctuation and repeated white space. An item may
-differ from its copy in a document by up to one edit in EDIT_EVERY characters. It is
-split into one piece more than that budget; whatever the edits, one piece is then
+Texts are compared by their words alone: letters and digits in lower case, with one
+space for whatever stands between them, so that typographic quotes and dashes match
+plain ones. An item may differ from its copy in a document by a number of edits that
+grows with its length and is 0 for short items (``allowed_edits``), whose words must
+stand in the document unchanged, in order and whole. An item is split into one piece
+more than that number; whatever the edits, one piece is then
 found unchanged. All pieces of a block of items are searched in one pass over each
 document. The same argument holds for each half, quarter and so on of an item, so
 a hit is checked on growing parts around the piece, by Myers' bit-parallel edit
 distance, and most false hits end at the first.
 
-Items of under MIN_ITEM characters would match by chance if edits were allowed. Their
-words must stand in the document unchanged, in order and whole. An item without an id
-is known by a negative hash of its text. The benchmark is sent to the tasks in blocks of at most BLOCK_BYTES, with one pass over the
-documents for each. Null or empty documents and items match nothing.
+An item without an id is known by a negative hash of its text. The benchmark is sent to
+the tasks in blocks of at most BLOCK_BYTES, with one pass over the documents for each.
+Null or empty documents and items match nothing.
 """
 
 from __future__ import annotations
@@ -27,22 +29,18 @@ from pyspark.sql import functions as F
 
 from ordino.llm.common import free_name, read_documents
 
-EDIT_EVERY = 10
-MIN_ITEM = 40
 BLOCK_BYTES = 4_000_000
+WORD = re.compile(r"[^\W_]+")
 
-#: Upper-case letters to lower case, and all other ASCII characters but digits and letters to spaces.
-PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
-
-def normalize(text: str | None) -> str:
-    """The words of ``text`` between single spaces, one character for each UTF-8 byte."""
-    return b" ".join((text or "").lower().encode().translate(PLAIN).split()).decode("latin-1")
+def spaced_words(text: str | None) -> str:
+    """The words of ``text`` with a space before and after each; a space if there is none."""
+    return " ".join(["", *WORD.findall((text or "").lower()), ""])
 
 
-def spaced_words(text: str | None) -> str:
-    """The words of ``text`` with a space before and after each, or only a space."""
-    return " ".join(["", *re.findall(r"[^\W_]+", (text or "").lower()), ""])
+def allowed_edits(length: int) -> int:
+    """One edit in ten characters; fewer below 50, where items look more alike, and none below 30."""
+    return min(length, max(0, 2 * length - 50)) // 10
 
 
 class Part:
@@ -74,20 +72,15 @@ class Part:
 
 
 class Search:
-    """All items of one block: normalized texts, or spaced words where an item is short."""
+    """All items of one block, given by their spaced words."""
 
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
-        self.short = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int, list[Part]]]] = {}
-        whole: dict[str, list[int]] = {}
         for item_id, text in items:
-            if text.startswith(" "):
-                whole.setdefault(text, []).append(item_id)
-                continue
-            n = len(text) // EDIT_EVERY + 1
+            n = allowed_edits(len(text)) + 1
             cuts = [i * len(text) // n for i in range(n + 1)]
 
             def split(low: int, high: int, around: list[Part]) -> None:
@@ -103,17 +96,11 @@ class Search:
             self.automaton.add_word(piece, (len(piece), found))
         if pieces:
             self.automaton.make_automaton()
-        for words, ids in whole.items():
-            self.short.add_word(words, ids)
-        if whole:
-            self.short.make_automaton()
 
     def find(self, text: str | None) -> dict[int, int]:
         """Least edit distance of each item that ``text`` contains."""
-        plain, best = normalize(text), {}
-        if text and len(self.short):
-            best = {item_id: 0 for _, ids in self.short.iter(spaced_words(text)) for item_id in ids}
-        if not plain or not len(self.automaton):
+        plain, best = spaced_words(text), {}
+        if not len(self.automaton):
             return best
         for end, (size, found) in self.automaton.iter(plain):
             for item_id, offset, around in found:
@@ -138,9 +125,7 @@ _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
-        plain = normalize(text)
-        if len(plain) < MIN_ITEM:
-            plain = spaced_words(text)
+        plain = spaced_words(text)
         if plain.strip():
             if item_id is None:
                 item_id = -1 - (xxhash.xxh64(plain.encode()).intdigest() >> 1)
