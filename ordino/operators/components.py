@@ -7,7 +7,12 @@ the same colour that reach the root (propagation along reversed edges)
 form its class, named by the root, which is the smallest id in it. Found
 classes are removed and the rest is coloured again. Before colouring,
 vertices with no in-edge or no out-edge from other remaining vertices are
-peeled off as classes of one, which shortens chains of singleton classes.
+peeled off as classes of one.
+
+Both steps move one edge a round, so chains of vertices with a single in-edge and
+a single out-edge are first replaced by one edge. Pointers that double their reach
+each round find the ends of a chain in as many rounds as its length has binary
+digits. Its vertices belong to the class of its ends if both are in one class.
 
 Every loop state is written through :class:`RoundStore`, so plans stay
 short and a lost executor never forces a recomputation from the start.
@@ -61,6 +66,59 @@ def _peel(live: DataFrame, store: RoundStore, rounds: Iterator[int]) -> DataFram
     return live
 
 
+def _follow_chains(steps: DataFrame, store: RoundStore, rounds: Iterator[int]) -> DataFrame:
+    """``id, last, low, open``: the last vertex of the chain that each of ``steps`` (``id, prev, next``) is on.
+
+    ``open`` vertices have no last one: their chain is a ring, and ``low`` its smallest id.
+    """
+    following = steps.select(F.col("id").alias("next"), F.lit(True).alias("open"))
+    state = steps.join(following, "next", "left").select(
+        "id", F.when(F.col("open"), F.col("next")).otherwise(F.col("id")).alias("last"), F.col("id").alias("low"),
+        F.coalesce("open", F.lit(False)).alias("open"), F.coalesce("open", F.lit(False)).alias("moved"),
+    )
+    state = store.save(next(rounds), state)
+    # In every chain that isn't followed to its end, a round closes some vertices. Without such, only rings are left.
+    while not state.where("moved").isEmpty():
+        ahead = state.select(F.col("id").alias("last"), F.col("last").alias("far"), F.col("low").alias("far_low"), F.col("open").alias("far_open"))
+        doubled = state.where("open").join(ahead, "last").select(
+            "id", F.col("far").alias("last"), F.least("low", "far_low").alias("low"), F.col("far_open").alias("open"),
+            (~F.col("far_open") | (F.col("far_low") < F.col("low"))).alias("moved"),
+        )
+        state = store.save(next(rounds), state.where("NOT open").withColumn("moved", F.lit(False)).unionByName(doubled))
+    return state.drop("moved")
+
+
+def _shorten_chains(edges: DataFrame, store: RoundStore, rounds: Iterator[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``edges`` with one edge for each chain, the vertices left out (``id, first, final``), and those on rings (``id, class_id``).
+
+    ``first`` and ``final`` are the vertices before and after the chain.
+    """
+    both = edges.select("src", "dst", F.explode(F.array("src", "dst")).alias("id"))
+    prev, following = (F.when(F.col("id") == F.col(end), F.col(other)) for end, other in (("dst", "src"), ("src", "dst")))
+    steps = both.groupBy("id").agg(
+        F.count(prev).alias("n_in"), F.count(following).alias("n_out"), F.max(prev).alias("prev"), F.max(following).alias("next")
+    )
+    steps = store.save(next(rounds), steps.where("n_in = 1 AND n_out = 1").select("id", "prev", "next"))
+    state = _follow_chains(steps, store, rounds)
+    chains = state.where("NOT open").select("id", "last")
+    heads = steps.join(steps.select(F.col("id").alias("prev")), "prev", "left_anti").join(chains, "id").select("last", F.col("prev").alias("first"))
+    ends = heads.join(steps.select(F.col("id").alias("last"), F.col("next").alias("final")), "last")
+    ends = store.save(next(rounds), ends.select("last", "first", "final"))
+    kept = edges.join(steps.select(F.col("id").alias("src")), "src", "left_anti").join(steps.select(F.col("id").alias("dst")), "dst", "left_anti")
+    bridges = ends.where("first != final").select(F.col("first").alias("src"), F.col("final").alias("dst"))
+    shorter = store.save(next(rounds), kept.select("src", "dst").unionByName(bridges).distinct())
+    return shorter, chains.join(ends, "last").select("id", "first", "final"), state.where("open").select("id", F.col("low").alias("class_id"))
+
+
+def _with_chains(found: DataFrame, chained: DataFrame) -> DataFrame:
+    """``found`` (``id, class_id``) and the vertices of chains, all classes named by their smallest id."""
+    before, after = (found.select(F.col("id").alias(end), F.col("class_id").alias(f"{end}_class")) for end in ("first", "final"))
+    same = F.col("first_class") == F.col("final_class")
+    joined = chained.join(before, "first").join(after, "final").select("id", F.when(same, F.col("first_class")).otherwise(F.col("id")).alias("class_id"))
+    lowest = joined.groupBy("class_id").agg(F.min("id").alias("low"))
+    return found.unionByName(joined).join(lowest, "class_id", "left").select("id", F.least("class_id", "low").alias("class_id"))
+
+
 def _between(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Edges with both ends among ``vertices``."""
     return edges.join(vertices.select(F.col("id").alias("src")), "src", "left_semi").join(
@@ -81,9 +139,10 @@ def communicating_classes(edges: DataFrame, vertices: DataFrame, store: RoundSto
     all_edges = store.save_table(
         "edges", edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
     )
-    remaining = store.save_table("vertices", vertices.select("id").distinct())
+    live, chained, rings = _shorten_chains(all_edges, store, rounds)
+    apart = chained.select("id").unionByName(rings.select("id"))
+    remaining = store.save_table("vertices", vertices.select("id").distinct().join(apart, "id", "left_anti"))
     found = remaining.select("id", F.col("id").alias("class_id")).limit(0)
-    live = all_edges
     while True:
         live = _peel(live, store, rounds)
         core = store.save(next(rounds), live.select(F.col("src").alias("id")).distinct())
@@ -111,7 +170,8 @@ def communicating_classes(edges: DataFrame, vertices: DataFrame, store: RoundSto
         found = found.unionByName(members)
         remaining = store.save(next(rounds), core.join(members, "id", "left_anti"))
         live = store.save(next(rounds), _between(live, remaining))
-    classes = store.save(next(rounds), found)
+    found = store.save(next(rounds), found)
+    classes = store.save(next(rounds), _with_chains(found, chained).unionByName(rings))
     leaving = (
         all_edges.join(classes.withColumnRenamed("id", "src").withColumnRenamed("class_id", "c_src"), "src")
         .join(classes.withColumnRenamed("id", "dst").withColumnRenamed("class_id", "c_dst"), "dst")
@@ -144,23 +204,14 @@ def chain_period(edges: DataFrame, classes: DataFrame, store: RoundStore | None
         .select("src", "dst", F.col("c1").alias("class_id"))
     )
     inner = store.save_table("inner", inner)
-    levels = cls.where(F.col("id") == F.col("class_id")).select("id", F.lit(0).alias("level"))
-    levels = store.save(0, levels)
-    frontier, depth = levels, 0
-    while True:
+    frontier = levels = store.save(0, cls.where(F.col("id") == F.col("class_id")).select("id", F.lit(0).alias("level")))
+    out_edges, depth = cached_by_src(inner.select("src", "dst", F.lit(1.0).alias("p"))), 0
+    while not frontier.isEmpty():
         depth += 1
-        nxt = (
-            inner.join(frontier.select(F.col("id").alias("src")), "src")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(levels, "id", "left_anti")
-            .withColumn("level", F.lit(depth))
-        )
-        nxt = store.save(depth, nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        levels = store.save_table(f"levels-{depth}", levels.unionByName(nxt))
-        frontier = nxt
+        reached = join_out_edges(out_edges, frontier.select("id")).select(F.col("dst").alias("id")).distinct()
+        frontier = store.save(depth, reached.join(levels, "id", "left_anti").withColumn("level", F.lit(depth)))
+        levels = store.load_rounds(range(depth + 1), frontier.schema)
+    out_edges.unpersist()
     diffs = (
         inner.join(levels.withColumnRenamed("id", "src").withColumnRenamed("level", "ls"), "src")
         .join(levels.withColumnRenamed("id", "dst").withColumnRenamed("level", "ld"), "dst")

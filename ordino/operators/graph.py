@@ -232,9 +232,14 @@ def absorption(
     return sizes.join(arrivals, "class_id").select("class_id", "n_states", "p")
 
 
-def k_step_probabilities(transitions: DataFrame, k: int) -> DataFrame:
-    """``src, dst, p``: entries of ``Q^k``, by repeated join on the middle state and sum."""
+def k_step_probabilities(transitions: DataFrame, k: int, sources: DataFrame | None = None) -> DataFrame:
+    """``src, dst, p``: entries of ``Q^k``, by repeated join on the middle state and sum.
+
+    With ``sources`` (``id``) only walks that start there are followed.
+    """
     result = transitions.select("src", "dst", "p")
+    if sources is not None:
+        result = result.join(sources.select(F.col("id").alias("src")), "src", "left_semi")
     for _ in range(k - 1):
         left = result.select("src", F.col("dst").alias("mid"), F.col("p").alias("p1"))
         right = transitions.select(F.col("src").alias("mid"), "dst", F.col("p").alias("p2"))

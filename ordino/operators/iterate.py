@@ -9,7 +9,10 @@ complete round: a round counts only when Spark's ``_SUCCESS`` marker exists.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordino.session import scratch_path
 
@@ -59,3 +62,7 @@ class RoundStore:
 
     def load(self, k: int) -> DataFrame:
         return self.spark.read.parquet(self.path(k))
+
+    def load_rounds(self, rounds: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of several rounds, each read from its own folder."""
+        return self.spark.read.schema(schema).parquet(*[self.path(k) for k in rounds])

@@ -17,6 +17,7 @@ import pytest
 from ordino.operators import centrality as cen
 from ordino.operators import components as comp
 from ordino.operators import graph as g
+from ordino.operators.iterate import RoundStore
 
 
 def random_edges(seed: int, n: int = 12, m: int = 26) -> list[tuple[int, int]]:
@@ -155,6 +156,36 @@ def test_classes_and_periods(spark, seed):
         assert periods.get(c) == period(members, edges), c
 
 
+def test_long_chains_and_rings_take_few_rounds(spark, out_dir):
+    chain = [(i, i + 1) for i in range(1, 1000)]  # from 1 to 1000
+    closed = [(2000 + i, 2000 + (i + 7) % 300) for i in range(300)]  # a ring of 300
+    loop = [(500, 3000), *[(3000 + i, 3001 + i) for i in range(90)], (3090, 500)]  # leaves the chain and comes back
+    edges = [*chain, *closed, *loop, (4000, 4001), (4001, 4000), (4001, 1)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    found = comp.communicating_classes(df, g.vertex_set(df), RoundStore(spark, out_dir)).collect()
+    nodes = {v for e in edges for v in e}
+    expected = {v: min(members) for members in ([500, *range(3000, 3091)], range(2000, 2300), [4000, 4001]) for v in members}
+    assert {r.id: r.class_id for r in found} == {v: expected.get(v, v) for v in nodes} and len(found) == len(nodes)
+    assert {r.class_id for r in found if r.recurrent} == {1000, 2000}
+    assert RoundStore(spark, out_dir).last_complete() < 60
+
+
+def test_chosen_sources_give_the_same_values(spark):
+    edges = random_edges(3, n=8, m=9)
+    df, adj = spark.createDataFrame(edges, "src long, dst long"), undirected_adj(edges)
+    some, others = ([v for i, v in enumerate(sorted(adj)) if (i % 3 == 0) is chosen] for chosen in (True, False))
+    some, others = (spark.createDataFrame([(v,) for v in ids], "id bigint") for ids in (some, others))
+    full = {r.id: r.closeness for r in cen.closeness_centrality(df).collect()}
+    part = {r.id: r.closeness for r in cen.closeness_centrality(df, sources=some).collect()}
+    assert part == {r.id: full[r.id] for r in some.collect()}
+    halves = [{r.id: r.betweenness for r in cen.betweenness_centrality(df, sources=ids).collect()} for ids in (some, others)]
+    assert {v: pytest.approx(halves[0][v] + halves[1][v]) for v in adj} == {r.id: r.betweenness for r in cen.betweenness_centrality(df).collect()}
+    q = g.transition_matrix(df.selectExpr("src", "dst", "1 AS weight").distinct())
+    steps = {(r.src, r.dst): r.p for r in g.k_step_probabilities(q, 3).collect()}
+    chosen = {r.id for r in some.collect()}
+    assert {(r.src, r.dst): pytest.approx(r.p) for r in g.k_step_probabilities(q, 3, some).collect()} == {k: p for k, p in steps.items() if k[0] in chosen}
+
+
 def test_pagerank_converged_matches_dense_iteration(spark):
     rng = random.Random(7)
     n = 10
