@@ -16,6 +16,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordino.operators import surrogates
 from ordino.operators import trees as t
 from ordino.plans.common import materialize, output_dir
 from ordino.session import scratch_path
@@ -126,6 +127,11 @@ def predict_saved_tree(spark: SparkSession, folder: str) -> DataFrame:
     return observations(spark, folder).select("obs_id", leaf.alias("node_id"), value.alias("prediction"))
 
 
+def predict_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf and prediction of the saved tree, with other features standing in for missing ones."""
+    return surrogates.predict_with_surrogates(observations(spark, folder), saved_tree(spark, folder), 0, "obs_id", FEATURES)
+
+
 def _routed_paths(spark: SparkSession, folder: str):
     nodes = saved_tree(spark, folder)
     paths = t.path_of(nodes, 0)
