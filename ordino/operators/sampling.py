@@ -6,6 +6,8 @@ priority taken from MD5('<seed>:<id>') is, and it is uniform over rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ def random_sample(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
 def fixed_size_sample(df: DataFrame, n: int, id_col: str, seed: int = 42) -> DataFrame:
     """A uniform sample of exactly ``n`` rows (all rows when fewer exist).
 
-    Rows with the ``n`` smallest priorities are kept, ties by id; each task
-    keeps at most ``n`` candidates before the final merge, so memory is
-    bounded by ``n`` whatever the input size.
+    Rows with the ``n`` smallest priorities are kept, ties by id. Only rows below
+    a priority that a few more than ``n`` should have are sorted; it is raised
+    in the rare case that they are too few.
     """
     p = md5_priority(seed, id_col)
-    return df.withColumn("__p", p).orderBy(F.col("__p"), F.col(id_col)).limit(n).drop("__p")
+    share = (n + 6 * math.sqrt(n) + 20) / max(df.count(), 1)
+    while share < 1 and df.where(p < F.lit(share * _SCALE)).count() < n:
+        share *= 2
+    few = df.where(p < F.lit(share * _SCALE)) if share < 1 else df
+    return few.withColumn("__p", p).orderBy("__p", id_col).limit(n).drop("__p")

@@ -130,10 +130,16 @@ class Split:
     node: int
     feature: str
     threshold: float | None
-    left_set: tuple[str, ...] | None
+    categories: tuple[str, ...] | None  # by mean label; shared by all splits of the node's feature
     gain: float
     left: Totals
     right: Totals
+    n_left: int = 0
+
+    @property
+    def left_set(self) -> tuple[str, ...] | None:
+        """The categories that go left: the first ``n_left``."""
+        return None if self.categories is None else self.categories[: self.n_left]
 
 
 @dataclass
@@ -156,8 +162,7 @@ def _sig(x: float, digits: int = 9) -> float:
 def rank_key(s: Split):
     """Largest gain first (gains equal to 9 significant digits tie), then feature, then threshold."""
     thr = s.threshold if s.threshold is not None else -math.inf
-    size = len(s.left_set) if s.left_set is not None else 0
-    return (-_sig(s.gain), s.feature, thr, size)
+    return (-_sig(s.gain), s.feature, thr, s.n_left)
 
 
 def search_splits(
@@ -202,12 +207,12 @@ def search_splits(
     for (c, node), cats in per_cat.items():
         parent = out.totals[node]
         ordered = sorted(cats, key=lambda kv: (kv[1].s / kv[1].n, kv[0]))
+        names = tuple(name for name, _ in ordered)
         left = Totals()
         for k in range(1, len(ordered)):
             left = Totals(left.n + ordered[k - 1][1].n, left.s + ordered[k - 1][1].s, left.ss + ordered[k - 1][1].ss)
             right = parent.minus(left)
-            names = tuple(name for name, _ in ordered[:k])
-            out.categorical.append(Split(node, c, None, names, split_gain(left, right), left, right))
+            out.categorical.append(Split(node, c, None, names, split_gain(left, right), left, right, k))
     if not numeric:
         return out
     longf = long_features(live.select(node_col, label, *numeric), numeric, [node_col, label]).where(
