@@ -49,7 +49,7 @@ def test_steps_between_close_states_are_not_joined_walk_by_walk(spark, monkeypat
 def test_stopped_pagerank_goes_on_from_its_last_round(spark, out_dir):
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 2), (3, 4, 1), (5, 1, 1)], "src bigint, dst bigint, weight bigint")
     with pytest.raises(RuntimeError):
-        g.pagerank_converged(edges, g.vertex_set(edges), max_iter=5, store=RoundStore(spark, out_dir))
+        g.pagerank_converged(edges, g.vertex_set(edges), tol=0.05, max_iter=5, store=RoundStore(spark, out_dir))
     assert RoundStore(spark, out_dir).last_complete() == 5
-    resumed = {tuple(r) for r in g.pagerank_converged(edges, g.vertex_set(edges), store=RoundStore(spark, out_dir)).collect()}
-    assert resumed == {tuple(r) for r in g.pagerank_converged(edges, g.vertex_set(edges)).collect()}
+    resumed = {tuple(r) for r in g.pagerank_converged(edges, g.vertex_set(edges), tol=0.05, store=RoundStore(spark, out_dir)).collect()}
+    assert resumed == {tuple(r) for r in g.pagerank_converged(edges, g.vertex_set(edges), tol=0.05).collect()}
